@@ -1,0 +1,19 @@
+"""Reference SQL (DuckDB dialect) stating what some jobs return.
+
+Each ``<job>.sql`` file reads the feed's tables as views named ``bars``,
+``responses``, ``watchlist`` and ``replay_lines`` and returns the rows the
+job of the same name must return.  The tests run both and compare.
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_statements() -> dict[str, str]:
+    """Job name to SQL text, for every job that has a reference statement."""
+    out = {}
+    for f in resources.files(__name__).iterdir():
+        if f.name.endswith(".sql"):
+            out[f.name[: -len(".sql")]] = f.read_text()
+    return dict(sorted(out.items()))
