@@ -60,18 +60,26 @@ def collapse_redeliveries(entries: DataFrame) -> DataFrame:
 
     ``sources`` > 1 means different responses of one poll give the same key,
     which is a repeated key; identical re-deliveries share a source and so
-    count once.  The grouping combines map-side, so copies collapse before the
-    shuffle.
+    count once.  The entries are shuffled once by (poll, ticker, date key);
+    both aggregations below reuse that partitioning and keep only fixed-width
+    buffers, so Spark runs them as plain hash aggregates.
     """
     missing = reduce(lambda a, b: a | b, [_has_missing(c) for c in ["Date", "Ticker", *NUMERIC_BATCH_COLUMNS]])
-    flagged = entries.withColumn("_missing", missing)
-    return flagged.groupBy("batch_ts", "Ticker", "date_key").agg(
-        F.size(F.collect_set("_source")).cast("bigint").alias("sources"),
+    keys = ["batch_ts", "Ticker", "date_key"]
+    flagged = entries.withColumn("_missing", missing).repartition(*keys)
+    flags = ["_missing", *[f"_neg_{c}" for c in NUMERIC_BATCH_COLUMNS]]
+    per_source = flagged.groupBy(*keys, "_source").agg(
         F.any_value("Date").alias("Date"),
         *[F.any_value(c).alias(c) for c in NUMERIC_BATCH_COLUMNS],
         F.bool_or("_missing").alias("_missing"),
         *[F.bool_or(F.col(c) < 0).alias(f"_neg_{c}") for c in NUMERIC_BATCH_COLUMNS],
     )
+    return per_source.groupBy(*keys).agg(
+        F.count(F.lit(1)).cast("bigint").alias("sources"),
+        F.any_value("Date").alias("Date"),
+        *[F.any_value(c).alias(c) for c in NUMERIC_BATCH_COLUMNS],
+        *[F.bool_or(f).alias(f) for f in flags],
+    )
 
 
 def poll_verdicts(collapsed: DataFrame, polls: DataFrame | None = None) -> DataFrame:

@@ -146,11 +146,15 @@ def explode_series(classified: DataFrame, keep_repeats: bool = False) -> DataFra
     ``occurrences``, how often its key was written.
     """
     context = [c for c in classified.columns if c not in ("_entries", "body")]
-    ok = _last_occurrences(usable(classified)).select(*context, body_fingerprint().alias("_source"), "_last")
-    # explode_outer: plain explode makes the optimizer add a size() > 0 filter
-    # that inlines the sort above into itself.  Usable responses always have
-    # at least one entry, so the two give the same rows.
-    exploded = ok.select(*context, "_source", F.explode_outer("_last").alias("_entry"))
+    ok = _last_occurrences(classified).select(*context, body_fingerprint().alias("_source"), "_last")
+    # Only ok responses have entries, so no filter on the class is needed.
+    # A filter there would be pushed below the parse and parse every body
+    # twice; plain explode would add an inferred size() > 0 filter with the
+    # same effect.  explode_outer plus a filter on the generated column keeps
+    # one parse per body.
+    exploded = ok.select(*context, "_source", F.explode_outer("_last").alias("_entry")).where(
+        F.col("_entry").isNotNull()
+    )
     fields = F.from_json(F.col("_entry")["value"], "map<string,string>")
     exploded = exploded.withColumn("_fields", fields)
     # The body itself never travels with its entries; its fingerprint does.
