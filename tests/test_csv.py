@@ -16,7 +16,7 @@ ROW2 = "2025-01-06,AAA,98.0,102.0,97.0,100.0,1000,2025-02-01 00:00:00"
 def test_reordered_header_bom_cr_and_odd_tickers(spark):
     # Made-up files: a byte-order mark, carriage returns, odd tickers.
     files = {
-        "a.csv": ["﻿" + HEADER + "\r", ROW1 + "\r", ROW2],
+        "a.csv": ["\ufeff" + HEADER + "\r", ROW1 + "\r", ROW2],
         "b.csv": ["Volume,Close,Low,High,Open,Ticker,Date,curr_timestamp,Source", "5,2,1,3,2,NA,2025-01-06,2025-02-01 00:00:00.123456,x", "5,2,1,3,2,0700,2025-01-06,2025-02-01 00:00:00,x"],
         "c.csv": [HEADER],
     }
