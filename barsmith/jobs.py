@@ -114,18 +114,12 @@ def rebuild_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
 def incremental_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the earliest poll, then refresh only the metric rows it can affect."""
     t = Tables(spark, folder)
-    run = new_run_folder(spark, "incremental_metrics_refresh")
-    bars_table, metrics_table = _tables(spark, run)
-    stored = t.bars()
-    ingest.rebuild_metrics(stored, metrics_table)
-    p = first_poll(t)
-    collapsed, verdict = polls.poll_batch(t.responses(), t.watchlist(), p)
-    batch = polls.accepted_batch(collapsed, verdict)
-    touched = ingest.touched_keys(stored, batch)
-    bars_table.write(merge.upsert_bars(stored, batch))
-    refreshed = ingest.refresh_metrics(bars_table.read(), touched, metrics_table.read())
-    version = metrics_table.write(refreshed)
-    return metrics_table.read(version).select(*METRIC_COLUMNS)
+    bars_table, metrics_table = _tables(spark, new_run_folder(spark, "incremental_metrics_refresh"))
+    ingest.rebuild_metrics(t.bars(), metrics_table)
+    ingest.ingest_poll(
+        t.responses(), t.watchlist(), first_poll(t), bars_table, metrics_table, seed=t.bars(), incremental_metrics=True
+    )
+    return metrics_table.read().select(*METRIC_COLUMNS)
 
 
 # --- stored bars and watchlist reports -------------------------------------------

@@ -105,11 +105,14 @@ def ingest_poll(
     bars_table: SnapshotTable,
     metrics_table: SnapshotTable,
     seed: DataFrame | None = None,
+    incremental_metrics: bool = False,
 ) -> RunReport:
     """Ingest one poll: parse, validate as a whole, upsert, rebuild metrics.
 
     ``seed`` is the stored history to start from when ``bars_table`` has no
-    snapshot yet (``None`` makes the first accepted poll the table).
+    snapshot yet (``None`` makes the first accepted poll the table).  With
+    ``incremental_metrics`` and an existing metrics table, only the metric
+    rows the merge can affect are recomputed (see :func:`refresh_metrics`).
     """
     collapsed, verdict = poll_batch(responses, watchlist, batch_ts)
     collapsed = collapsed.persist(StorageLevel.MEMORY_AND_DISK)
@@ -124,10 +127,16 @@ def ingest_poll(
                 log.warning("poll %s rejected: %s", source, e)
             return RunReport(source, "rejected", v["bars"], list(v["errors"]))
         batch = accepted_batch(collapsed, verdict)
-        version, inserted, updated = apply_batch(_current(bars_table, seed), batch, bars_table)
+        before = _current(bars_table, seed)
+        version, inserted, updated = apply_batch(before, batch, bars_table)
         report = RunReport(source, "accepted", v["bars"], [], inserted, updated, version)
         current = _current(bars_table, seed)
-        report.metrics_version = rebuild_metrics(current, metrics_table)
+        if incremental_metrics and before is not None and metrics_table.exists():
+            touched = touched_keys(before, batch)
+            refreshed = refresh_metrics(current, touched, metrics_table.read())
+            report.metrics_version = metrics_table.write(refreshed)
+        else:
+            report.metrics_version = rebuild_metrics(current, metrics_table)
         return report
     finally:
         collapsed.unpersist()
