@@ -364,3 +364,93 @@ SELECT batch_ts, inserted, updated, unchanged,
 FROM per_poll_steps
 """
 )
+
+# Shared tail: the metrics formulas over a CTE named ``merged`` of stored columns.
+METRICS_OVER_MERGED = r"""
+, priced AS (
+    SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+           (open + high + low + close) / 4 AS avg_daily_price
+    FROM merged
+), returns AS (
+    SELECT *, CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS daily_return FROM priced
+)
+SELECT curr_timestamp, date, ticker, avg_daily_price, daily_return,
+       avg(daily_return) OVER w7 AS avg_return_7d,
+       avg(daily_return) OVER w10 AS avg_return_10d,
+       stddev_samp(avg_daily_price) OVER w7 AS price_volatility_7d,
+       stddev_samp(daily_return) OVER w7 AS return_volatility_7d,
+       stddev_samp(daily_return) OVER w10 AS return_volatility_10d
+FROM returns
+WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+       w10 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+"""
+
+FINAL_STATE = r""",
+merged AS (
+    SELECT date, ticker, open, high, low, close, volume, stamp AS curr_timestamp FROM stamped WHERE is_last
+)"""
+
+INCREMENTAL_METRICS_REFRESH = (
+    FIRST_BATCH
+    + rf""",
+merged AS (
+    SELECT b.date, b.ticker,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.open ELSE b.open END AS open,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.high ELSE b.high END AS high,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.low ELSE b.low END AS low,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.close ELSE b.close END AS close,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.volume ELSE b.volume END AS volume,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.curr_timestamp ELSE b.curr_timestamp END AS curr_timestamp
+    FROM bars b LEFT JOIN first_batch f USING (date, ticker)
+    UNION ALL
+    SELECT f.* FROM first_batch f
+    WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.date = f.date AND b.ticker = f.ticker)
+)"""
+    + METRICS_OVER_MERGED
+)
+
+RECONCILE_STORE_WITH_LATEST_SNAPSHOT = (
+    PARSED
+    + r""",
+newest AS (
+    SELECT ticker, arg_max(response_id, (batch_ts, landed_ts, response_id)) AS response_id
+    FROM classified WHERE class = 'ok' GROUP BY ticker
+),
+snap AS (
+    SELECT t.response_id, t.ticker, t.Date AS date, t.Close AS close, t.Volume AS volume
+    FROM typed t JOIN newest n USING (response_id)
+    WHERE t.Date IS NOT NULL AND t.Open IS NOT NULL AND t.High IS NOT NULL AND t.Low IS NOT NULL
+      AND t.Close IS NOT NULL AND t.Volume IS NOT NULL
+)
+SELECT b.date, b.ticker, s.response_id, b.close AS stored_close, s.close AS snapshot_close,
+       b.volume AS stored_volume, s.volume AS snapshot_volume
+FROM bars b JOIN snap s ON s.date = b.date AND s.ticker = b.ticker
+WHERE b.close <> s.close OR b.volume <> s.volume
+"""
+)
+
+SNAPSHOT_CORRECTIONS = (
+    PARSED
+    + r""",
+usable AS (
+    SELECT response_id, ticker, batch_ts, landed_ts, status, body FROM classified WHERE class = 'ok'
+    QUALIFY row_number() OVER (PARTITION BY ticker, batch_ts, status, body ORDER BY landed_ts, response_id) = 1
+),
+links AS (
+    SELECT response_id, lag(response_id) OVER (PARTITION BY ticker ORDER BY batch_ts, landed_ts, response_id) AS prev_response_id
+    FROM usable
+),
+complete AS (
+    SELECT response_id, ticker, Date AS date, Open AS open, High AS high, Low AS low, Close AS close, Volume AS volume
+    FROM typed
+    WHERE Date IS NOT NULL AND Open IS NOT NULL AND High IS NOT NULL AND Low IS NOT NULL
+      AND Close IS NOT NULL AND Volume IS NOT NULL
+)
+SELECT c.ticker, c.date, l.prev_response_id, c.response_id, p.close AS prev_close, c.close,
+       p.volume AS prev_volume, c.volume
+FROM complete c
+JOIN links l ON l.response_id = c.response_id
+JOIN complete p ON p.response_id = l.prev_response_id AND p.date = c.date
+WHERE c.open <> p.open OR c.high <> p.high OR c.low <> p.low OR c.close <> p.close OR c.volume <> p.volume
+"""
+)

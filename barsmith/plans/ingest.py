@@ -38,7 +38,7 @@ from barsmith.operators.polls import (
     typed_poll_entries,
 )
 from barsmith.operators.quality import accepted_csv_batch
-from barsmith.schema import BAR_COLUMNS, BARS_SCHEMA, KEY
+from barsmith.schema import BAR_COLUMNS, BARS_SCHEMA, KEY, METRIC_COLUMNS
 from barsmith.sources.snapshots import SnapshotTable
 
 log = logging.getLogger("barsmith.ingest")
@@ -253,7 +253,7 @@ def refresh_metrics(
     fresh = rolling_metrics(rows).join(bounds.select("ticker", "_d0"), "ticker").where(F.col("date") >= F.col("_d0"))
     untouched = old_metrics.join(start, "ticker", "left_anti")
     before = old_metrics.join(start, "ticker").where(F.col("date") < F.col("_d0")).drop("_d0")
-    return untouched.unionByName(before).unionByName(fresh.drop("_d0"))
+    return untouched.unionByName(before).unionByName(fresh.drop("_d0")).select(*METRIC_COLUMNS)
 
 
 def touched_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
