@@ -50,10 +50,10 @@ texts AS (
 typed AS (
     SELECT *,
            CASE WHEN regexp_full_match(date_key, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_key AS DATE) END AS Date,
-           CASE WHEN regexp_full_match(open_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(open_text AS DOUBLE) END AS Open,
-           CASE WHEN regexp_full_match(high_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(high_text AS DOUBLE) END AS High,
-           CASE WHEN regexp_full_match(low_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(low_text AS DOUBLE) END AS Low,
-           CASE WHEN regexp_full_match(close_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN CAST(close_text AS DOUBLE) END AS Close,
+           CASE WHEN regexp_full_match(open_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(open_text AS DOUBLE) END AS Open,
+           CASE WHEN regexp_full_match(high_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(high_text AS DOUBLE) END AS High,
+           CASE WHEN regexp_full_match(low_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(low_text AS DOUBLE) END AS Low,
+           CASE WHEN regexp_full_match(close_text, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?') THEN TRY_CAST(close_text AS DOUBLE) END AS Close,
            CASE WHEN regexp_full_match(volume_text, '[+-]?[0-9]+') THEN TRY_CAST(volume_text AS BIGINT) END AS Volume
     FROM texts
 )"""

@@ -16,7 +16,7 @@ _PACKAGES = ["barsmith.operators", "barsmith.sources"]
 
 
 # Shared CTE chains in reference modules, not statements of their own.
-_SHARED = {"PARSED", "BATCHES", "FOLD", "FIRST_BATCH", "METRICS_OVER_MERGED", "FINAL_STATE"}
+_SHARED = {"PARSED", "BATCHES", "FOLD", "FIRST_BATCH", "METRICS_OVER_MERGED", "FINAL_STATE", "CSV_PARSED", "FILE_RULES"}
 
 
 def oracle_statements() -> dict[str, str]:
