@@ -184,12 +184,32 @@ def reconcile_store_with_latest_snapshot(responses: DataFrame, bars: DataFrame)
     )
 
 
+def previous_response(meta: DataFrame) -> DataFrame:
+    """``response_id`` and the id of the ticker's previous response.
+
+    Order is (batch_ts, landed_ts, response_id).  The link is found in two
+    levels so that a symbol polled all day long never lands in one task:
+    within each (ticker, poll day) by a window, and across days from one
+    summary row per (ticker, day) carrying that day's last response.
+    """
+    order = ["batch_ts", "landed_ts", "response_id"]
+    m = meta.select("response_id", "ticker", *order[:2]).withColumn("_day", F.col("batch_ts").cast("date"))
+    in_day = Window.partitionBy("ticker", "_day").orderBy(*order)
+    m = m.withColumn("_prev", F.lag("response_id").over(in_day))
+    last = m.groupBy("ticker", "_day").agg(F.max_by("response_id", F.struct(*order)).alias("_last"))
+    days = Window.partitionBy("ticker").orderBy("_day")
+    carried = last.select("ticker", "_day", F.lag("_last").over(days).alias("_prev_day_last"))
+    return m.join(carried, ["ticker", "_day"]).select(
+        "response_id", F.coalesce("_prev", "_prev_day_last").alias("prev_response_id")
+    )
+
+
 def snapshot_corrections(responses: DataFrame) -> DataFrame:
     """Bars whose values change between consecutive usable snapshots of a ticker.
 
     Identical re-deliveries count once (the earliest landing is kept).  Each
-    response is linked to its predecessor with a window over response
-    metadata only; the entry comparison is then an equi-join on
+    response is linked to its predecessor from response metadata only (see
+    :func:`previous_response`); the entry comparison is then an equi-join on
     (previous response, date), which spreads evenly across tasks.
     """
     meta = usable(classify_responses(responses)).select(
@@ -197,10 +217,7 @@ def snapshot_corrections(responses: DataFrame) -> DataFrame:
     )
     first_copy = Window.partitionBy("ticker", "batch_ts", "_fp").orderBy("landed_ts", "response_id")
     distinct_meta = meta.withColumn("_k", F.row_number().over(first_copy)).where(F.col("_k") == 1)
-    order = Window.partitionBy("ticker").orderBy("batch_ts", "landed_ts", "response_id")
-    links = distinct_meta.select(
-        "response_id", F.lag("response_id").over(order).alias("prev_response_id")
-    ).where(F.col("prev_response_id").isNotNull())
+    links = previous_response(distinct_meta).where(F.col("prev_response_id").isNotNull())
     kept = responses.join(distinct_meta.select("response_id"), "response_id", "left_semi")
     bars = _complete_bars(kept).select("response_id", "ticker", "date", *VALUES)
     cur = bars.join(links, "response_id")

@@ -105,14 +105,23 @@ def upsert_bars(stored: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """One row: how many batch rows would be inserted, updated or left unchanged,
-    and how many stored rows the batch does not touch."""
-    new = _prefixed(to_store(batch), "new_").withColumn("_in_batch", F.lit(True))
-    old = _prefixed(stored, "old_").withColumn("_stored", F.lit(True))
-    j = old.join(new, KEY, "full_outer")
-    both = F.col("_in_batch") & F.col("_stored")
-    return j.agg(
-        F.count_if(F.col("_in_batch") & F.col("_stored").isNull()).alias("inserted"),
-        F.count_if(both & changed()).alias("updated"),
-        F.count_if(both & ~changed()).alias("unchanged"),
-        F.count_if(F.col("_stored") & F.col("_in_batch").isNull()).alias("retained"),
+    and how many stored rows the batch does not touch.
+
+    Built from the same joins as the upsert (the history streams against the
+    batch; only stored key columns feed the anti join), with each count a
+    scalar subquery, so no full outer join shuffles the history.
+    """
+    m = _matched(stored, batch)
+    is_changed = changed()
+    matched = m.agg(
+        F.count_if(is_changed).alias("updated"), F.count_if(~is_changed).alias("unchanged"), F.count(F.lit(1)).alias("n")
+    )
+    inserted = insert_new_bars(stored, batch).select(F.count(F.lit(1)))
+    stored_rows = stored.select(F.count(F.lit(1)))
+    spark = batch.sparkSession
+    return spark.range(1).select(
+        inserted.scalar().alias("inserted"),
+        matched.select("updated").scalar().alias("updated"),
+        matched.select("unchanged").scalar().alias("unchanged"),
+        (stored_rows.scalar() - matched.select("n").scalar()).alias("retained"),
     )
