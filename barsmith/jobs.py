@@ -20,7 +20,7 @@ from barsmith.operators import landings, merge, metrics, polls, quality, reports
 from barsmith.operators.metrics import with_ticker_date_position
 from barsmith.plans import ingest
 from barsmith.schema import BARS_SCHEMA, BATCH_COLUMNS, METRIC_COLUMNS
-from barsmith.session import new_run_folder
+from barsmith.session import materialize, new_run_folder
 from barsmith.sources import csv_replay, responses as resp
 from barsmith.sources.snapshots import SnapshotTable
 
@@ -218,8 +218,10 @@ def snapshot_corrections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_polls(t: Tables) -> tuple[DataFrame, DataFrame]:
+    """Every poll's collapsed batch (parsed once, then read from the shared
+    checkpoint folder) and its verdict row."""
     r, w = t.responses(), t.watchlist()
-    collapsed = polls.collapse_redeliveries(polls.typed_poll_entries(r, w))
+    collapsed = materialize(polls.collapse_redeliveries(polls.typed_poll_entries(r, w)))
     return collapsed, polls.poll_verdicts(collapsed, polls.polls_of_requested(r, w))
 
 
@@ -254,7 +256,7 @@ def preview_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 def _first_poll_batch(t: Tables) -> DataFrame:
     collapsed, verdict = polls.poll_batch(t.responses(), t.watchlist(), first_poll(t))
-    return polls.accepted_batch(collapsed, verdict)
+    return polls.accepted_batch(materialize(collapsed), verdict)
 
 
 def insert_new_bars(spark: SparkSession, folder: str) -> DataFrame:

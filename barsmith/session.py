@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, and AQE so
 # shuffle partition counts, join strategies and skewed partitions are
@@ -52,3 +52,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, name: str) -> str:
     """A folder under :func:`shared_root` that no other run uses."""
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder and read it from there.
+
+    Used where one expensive result (parsed responses) feeds several
+    branches of a later plan: the branches then read the written copy
+    instead of each recomputing it, and a lost executor re-reads files
+    rather than re-parsing.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)

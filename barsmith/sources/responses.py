@@ -70,14 +70,9 @@ def scan_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-def _series_entries(body: Column) -> Column:
-    """``array<struct<key, value>>`` of the series, in text order, repeats kept.
-
-    Each value is the raw JSON text of one entry, so an entry that is not an
-    object spoils only itself.  NULL when the member is absent or not an object.
-    """
-    series_text = F.get_json_object(body, f"$['{SERIES_MEMBER}']")
-    return F.map_entries(F.from_json(series_text, "map<string,string>"))
+# One parse of the body: the series member as raw JSON text, and the body
+# itself when it is not a JSON object.
+_DOCUMENT = f"struct<`{SERIES_MEMBER}`: string, _corrupt: string>"
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -86,21 +81,30 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     http_error: a recorded status outside 200-299.  bad_json: the body is
     NULL, empty, not JSON or not a JSON object.  no_series: the series member
     is absent, not an object or empty.  Otherwise ok.  ``_entries`` holds the
-    series entries of ok responses for :func:`explode_series`.
+    series entries of ok responses, in text order with repeats kept, each
+    value the raw JSON text of one entry (an entry that is not an object
+    spoils only itself).
+
+    The body is parsed once, into the series member's text plus a corrupt
+    record marker; only the series text is parsed again, into entries.
     """
     status = F.col("status")
     body = F.col("body")
-    entries = _series_entries(body)
+    doc = F.from_json(body, _DOCUMENT, {"columnNameOfCorruptRecord": "_corrupt"})
+    is_object = F.col("_doc").isNotNull() & F.col("_doc")["_corrupt"].isNull()
+    entries = F.map_entries(F.from_json(F.col("_doc")[SERIES_MEMBER], "map<string,string>"))
     cls = (
         F.when(status.isNotNull() & ((status < 200) | (status > 299)), F.lit(HTTP_ERROR))
-        .when(body.isNull() | (body == "") | F.json_object_keys(body).isNull(), F.lit(BAD_JSON))
+        .when(body.isNull() | (body == "") | ~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))
         .when(F.coalesce(F.size(F.col("_entries")), F.lit(0)) <= 0, F.lit(NO_SERIES))
         .otherwise(F.lit(OK))
     )
     return (
-        responses.withColumn("_entries", entries)
+        responses.withColumn("_doc", doc)
+        .withColumn("_entries", entries)
         .withColumn("class", cls)
         .withColumn("_entries", F.when(F.col("class") == OK, F.col("_entries")))
+        .drop("_doc")
     )
 
 
