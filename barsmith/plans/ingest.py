@@ -74,7 +74,9 @@ def create_keyed_table(batch: DataFrame, bars_table: SnapshotTable) -> int:
     repeated = stored.groupBy(*KEY).count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise ValueError("batch repeats a (date, ticker) key; no table created")
-    return bars_table.write(stored, create_only=True)
+    version = bars_table.write(stored, create_only=True)
+    bars_table.declare_key(KEY)
+    return version
 
 
 def apply_batch(stored: DataFrame | None, batch: DataFrame, bars_table: SnapshotTable) -> tuple[int | None, int, int]:

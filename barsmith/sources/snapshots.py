@@ -13,10 +13,13 @@ works on local disk, HDFS or an object store.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 PREFIX = "version-"
+KEY_FILE = "_key.json"
 
 
 class SnapshotTable:
@@ -84,3 +87,26 @@ class SnapshotTable:
         version = (all_versions[-1][0] + 1) if all_versions else 1
         df.write.mode("errorifexists").parquet(self.folder(version))
         return version
+
+    def declare_key(self, columns: list[str]) -> None:
+        """Record that ``columns`` identify a row; merges keep them unique."""
+        fs, p = self._fs_path(f"{self.path}/{KEY_FILE}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(json.dumps({"key": list(columns)}).encode("utf-8")))
+        finally:
+            out.close()
+
+    def key(self) -> list[str] | None:
+        """The declared key columns, if any."""
+        fs, p = self._fs_path(f"{self.path}/{KEY_FILE}")
+        if not fs.exists(p):
+            return None
+        stream = fs.open(p)
+        try:
+            reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
+                self.spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
+            )
+            return json.loads(reader.readLine())["key"]
+        finally:
+            stream.close()

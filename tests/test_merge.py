@@ -66,6 +66,7 @@ def test_first_load_and_repeated_keys(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path / "bars"))
     ingest.create_keyed_table(batch_df(spark), table)
     assert table.read().count() == 4
+    assert table.key() == ["date", "ticker"]
     with pytest.raises(FileExistsError):
         ingest.create_keyed_table(batch_df(spark), table)
     other = SnapshotTable(spark, str(tmp_path / "other"))
