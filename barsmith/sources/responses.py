@@ -43,10 +43,12 @@ def spread(df: DataFrame) -> DataFrame:
     scans as a single task.  Large inputs already split into many tasks and
     are returned untouched, so no shuffle is added at scale.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = df.rdd.getNumPartitions()
+    except Exception:
+        return df
+    return df.repartition(cores) if tasks < cores else df
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
