@@ -1,15 +1,13 @@
 """End-to-end ingest runs: validate a whole batch, merge it, rebuild metrics.
 
-Each run follows the same steps as the original job: load one batch (a poll
-of landed responses or one CSV replay file), validate it as a whole, and
-only if it is accepted upsert it into the stored bars and rebuild the metrics
-table.  An empty or rejected batch changes nothing; its errors are logged and
-returned.
-
-Differences kept on purpose: errors propagate instead of being swallowed,
-repeated keys are checked before every write (not only by a database
-constraint), and every table write is a new snapshot, so a failed merge or
-rebuild leaves the previous table readable.
+Each run loads one batch (a poll of landed responses or one CSV replay
+file), validates it as a whole, and only if it is accepted upserts it into
+the stored bars and rebuilds the metrics table.  An empty or rejected batch
+changes nothing; its errors are logged and returned.
+
+Errors propagate to the caller, repeated keys are checked before every write,
+and every table write is a new snapshot, so a failed merge or rebuild leaves
+the previous table readable.
 
 Only small results reach the driver: the verdict row of the batch and the
 merge counts.  Bars stay on the executors from scan to write.
