@@ -122,6 +122,15 @@ def incremental_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return metrics_table.read().select(*METRIC_COLUMNS)
 
 
+def poll_metric_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric rows that merging the earliest poll changes, with old and new values."""
+    t = Tables(spark, folder)
+    stored = t.bars()
+    batch = _first_poll_batch(t)
+    touched = ingest.touched_keys(stored, batch)
+    return ingest.metric_changes(stored, merge.upsert_bars(stored, batch), touched)
+
+
 # --- stored bars and watchlist reports -------------------------------------------
 
 

@@ -454,3 +454,64 @@ JOIN complete p ON p.response_id = l.prev_response_id AND p.date = c.date
 WHERE c.open <> p.open OR c.high <> p.high OR c.low <> p.low OR c.close <> p.close OR c.volume <> p.volume
 """
 )
+
+
+def _metrics_cte(name: str, source: str) -> str:
+    """A CTE ``name`` with the per-bar metrics of the stored rows in ``source``."""
+    return rf""",
+{name}_p AS (
+    SELECT *, lag(close) OVER (PARTITION BY ticker ORDER BY date) AS prev_close,
+           (open + high + low + close) / 4 AS avg_daily_price
+    FROM {source}
+),
+{name}_r AS (
+    SELECT *, CASE WHEN prev_close <> 0 THEN (close - prev_close) / prev_close END AS daily_return FROM {name}_p
+),
+{name} AS (
+    SELECT ticker, date, avg_daily_price, daily_return,
+           avg(daily_return) OVER w7 AS avg_return_7d,
+           avg(daily_return) OVER w10 AS avg_return_10d,
+           stddev_samp(avg_daily_price) OVER w7 AS price_volatility_7d,
+           stddev_samp(daily_return) OVER w7 AS return_volatility_7d,
+           stddev_samp(daily_return) OVER w10 AS return_volatility_10d
+    FROM {name}_r
+    WINDOW w7 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+           w10 AS (PARTITION BY ticker ORDER BY date ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+)"""
+
+
+def _moved(c: str) -> str:
+    return (
+        f"(a.{c} IS NULL) <> (b.{c} IS NULL) OR "
+        f"abs(a.{c} - b.{c}) > 1e-12 * greatest(abs(a.{c}), abs(b.{c}), 1e-300)"
+    )
+
+
+POLL_METRIC_IMPACT = (
+    FIRST_BATCH
+    + rf""",
+merged AS (
+    SELECT b.date, b.ticker,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.open ELSE b.open END AS open,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.high ELSE b.high END AS high,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.low ELSE b.low END AS low,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.close ELSE b.close END AS close,
+           CASE WHEN f.date IS NOT NULL AND {_CHANGED} THEN f.volume ELSE b.volume END AS volume
+    FROM bars b LEFT JOIN first_batch f USING (date, ticker)
+    UNION ALL
+    SELECT f.date, f.ticker, f.open, f.high, f.low, f.close, f.volume FROM first_batch f
+    WHERE NOT EXISTS (SELECT 1 FROM bars b WHERE b.date = f.date AND b.ticker = f.ticker)
+)"""
+    + _metrics_cte("before_m", "bars")
+    + _metrics_cte("after_m", "merged")
+    + rf"""
+SELECT a.ticker, a.date, CASE WHEN b.ticker IS NULL THEN 'inserted' ELSE 'recomputed' END AS change,
+       b.daily_return AS old_daily_return, a.daily_return AS new_daily_return,
+       b.return_volatility_10d AS old_return_volatility_10d, a.return_volatility_10d AS new_return_volatility_10d
+FROM after_m a LEFT JOIN before_m b USING (ticker, date)
+WHERE b.ticker IS NULL
+   OR {_moved("avg_daily_price")} OR {_moved("daily_return")} OR {_moved("avg_return_7d")}
+   OR {_moved("avg_return_10d")} OR {_moved("price_volatility_7d")} OR {_moved("return_volatility_7d")}
+   OR {_moved("return_volatility_10d")}
+"""
+)

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
@@ -226,21 +227,17 @@ def initial_load(
     return RunReport(source, "accepted", v["bars"], [], v["bars"], 0, version)
 
 
-def refresh_metrics(
-    bars_after: DataFrame, touched: DataFrame, old_metrics: DataFrame, context: int = LONG_WINDOW
-) -> DataFrame:
-    """Metrics after a merge, recomputing only rows the merge can affect.
+def recompute_bounds(bars: DataFrame, touched: DataFrame, context: int = LONG_WINDOW) -> DataFrame:
+    """Per touched ticker: ``_d0``, its earliest touched date, and ``_from``,
+    the date of the ``context``-th stored row before it (or ``_d0``).
 
-    ``touched`` lists the (date, ticker) keys the merge inserted or changed.
-    A metric row depends on its own bar and the ``context`` bars before it, so
-    each touched ticker is recomputed from its earliest touched date, over
-    that date's ``context`` predecessors plus everything after; rows before
-    it and untouched tickers are copied from ``old_metrics``.  The
-    predecessors come from a per-ticker top-``context`` window, which Spark
-    limits before the shuffle.
+    A metric row depends on its own bar and the ``context`` bars before it,
+    so rows before ``_d0`` cannot change and rows from ``_from`` on suffice
+    to recompute the rest.  The predecessors come from a per-ticker
+    top-``context`` window, which Spark limits before the shuffle.
     """
     start = touched.groupBy("ticker").agg(F.min("date").alias("_d0"))
-    earlier = bars_after.select("ticker", "date").join(start, "ticker").where(F.col("date") < F.col("_d0"))
+    earlier = bars.select("ticker", "date").join(start, "ticker").where(F.col("date") < F.col("_d0"))
     nearest = Window.partitionBy("ticker").orderBy(F.col("date").desc())
     ctx = (
         earlier.withColumn("_rn", F.row_number().over(nearest))
@@ -248,12 +245,63 @@ def refresh_metrics(
         .groupBy("ticker")
         .agg(F.min("date").alias("_from"))
     )
-    bounds = start.join(ctx, "ticker", "left").select("ticker", "_d0", F.coalesce("_from", "_d0").alias("_from"))
-    rows = bars_after.join(bounds, "ticker").where(F.col("date") >= F.col("_from")).select(*BAR_COLUMNS)
-    fresh = rolling_metrics(rows).join(bounds.select("ticker", "_d0"), "ticker").where(F.col("date") >= F.col("_d0"))
+    return start.join(ctx, "ticker", "left").select("ticker", "_d0", F.coalesce("_from", "_d0").alias("_from"))
+
+
+def _metrics_from(bars: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Metrics of rows at or after ``_d0``, computed over rows from ``_from``."""
+    rows = bars.join(bounds, "ticker").where(F.col("date") >= F.col("_from")).select(*BAR_COLUMNS)
+    fresh = rolling_metrics(rows).join(bounds.select("ticker", "_d0"), "ticker")
+    return fresh.where(F.col("date") >= F.col("_d0")).select(*METRIC_COLUMNS)
+
+
+def refresh_metrics(
+    bars_after: DataFrame, touched: DataFrame, old_metrics: DataFrame, context: int = LONG_WINDOW
+) -> DataFrame:
+    """Metrics after a merge, recomputing only rows the merge can affect.
+
+    ``touched`` lists the (date, ticker) keys the merge inserted or changed.
+    Each touched ticker is recomputed from its earliest touched date (see
+    :func:`recompute_bounds`); rows before it and untouched tickers are
+    copied from ``old_metrics``.
+    """
+    bounds = recompute_bounds(bars_after, touched, context)
+    start = bounds.select("ticker", "_d0")
+    fresh = _metrics_from(bars_after, bounds)
     untouched = old_metrics.join(start, "ticker", "left_anti")
     before = old_metrics.join(start, "ticker").where(F.col("date") < F.col("_d0")).drop("_d0")
-    return untouched.unionByName(before).unionByName(fresh.drop("_d0")).select(*METRIC_COLUMNS)
+    return untouched.unionByName(before).unionByName(fresh).select(*METRIC_COLUMNS)
+
+
+# Metric columns compared when reporting what a merge changed.
+COMPARED_METRICS = METRIC_COLUMNS[3:]
+
+
+def metric_changes(bars_before: DataFrame, bars_after: DataFrame, touched: DataFrame) -> DataFrame:
+    """Metric rows whose values a merge changes, before and after.
+
+    Only rows the merge can reach are computed on either side (see
+    :func:`recompute_bounds`).  ``change`` is ``inserted`` for a new bar and
+    ``recomputed`` for a stored bar whose metrics moved, including bars up to
+    ten rows after a corrected one.
+    """
+    bounds_after = recompute_bounds(bars_after, touched)
+    bounds_before = recompute_bounds(bars_before, touched)
+    new = _metrics_from(bars_after, bounds_after)
+    old = _metrics_from(bars_before, bounds_before).select(
+        "ticker", "date", *[F.col(c).alias("old_" + c) for c in COMPARED_METRICS], F.lit(True).alias("_existed")
+    )
+    j = new.join(old, ["ticker", "date"], "left")
+    moved = reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col("old_" + c)) for c in COMPARED_METRICS])
+    return j.where(F.col("_existed").isNull() | moved).select(
+        "ticker",
+        "date",
+        F.when(F.col("_existed").isNull(), F.lit("inserted")).otherwise(F.lit("recomputed")).alias("change"),
+        F.col("old_daily_return"),
+        F.col("daily_return").alias("new_daily_return"),
+        F.col("old_return_volatility_10d"),
+        F.col("return_volatility_10d").alias("new_return_volatility_10d"),
+    )
 
 
 def touched_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
