@@ -53,8 +53,8 @@ class RunReport:
     verdict: str
     rows: int
     errors: list[str] = field(default_factory=list)
-    inserted: int = 0
-    updated: int = 0
+    inserted: int | None = None
+    updated: int | None = None
     bars_version: int | None = None
     metrics_version: int | None = None
 
@@ -78,21 +78,26 @@ def create_keyed_table(batch: DataFrame, bars_table: SnapshotTable) -> int:
     return version
 
 
-def apply_batch(stored: DataFrame | None, batch: DataFrame, bars_table: SnapshotTable) -> tuple[int | None, int, int]:
-    """Upsert a validated batch; return (new version or None, inserted, updated).
+def apply_batch(
+    stored: DataFrame | None, batch: DataFrame, bars_table: SnapshotTable, count: bool = False
+) -> tuple[int | None, int | None, int | None]:
+    """Upsert a validated batch; return (new version, inserted, updated).
 
-    With no stored table the batch becomes the table.  A batch that would
-    neither insert nor change a row writes nothing.
+    With no stored table the batch becomes the table.  The counts take extra
+    joins, so they are computed only with ``count``; a counted batch that
+    would neither insert nor change a row writes nothing.
     """
     if stored is None:
         version = create_keyed_table(batch, bars_table)
-        n = bars_table.read(version).count()
-        return version, n, 0
-    counts = merge_counts(stored, batch).first()
-    if counts["inserted"] == 0 and counts["updated"] == 0:
-        return None, 0, 0
+        return version, None, 0
+    inserted = updated = None
+    if count:
+        counts = merge_counts(stored, batch).first()
+        inserted, updated = counts["inserted"], counts["updated"]
+        if inserted == 0 and updated == 0:
+            return None, 0, 0
     version = bars_table.write(upsert_bars(stored, batch))
-    return version, counts["inserted"], counts["updated"]
+    return version, inserted, updated
 
 
 def _current(bars_table: SnapshotTable, seed: DataFrame | None) -> DataFrame | None:
