@@ -123,3 +123,18 @@ def test_incremental_refresh_equals_full_rebuild(spark):
         assert x[:3] == y[:3]
         for u, v in zip(x[3:], y[3:]):
             assert (u is None and v is None) or u == pytest.approx(v, rel=1e-9, abs=1e-12)
+
+
+def test_metric_changes_reach_ten_rows_forward(spark):
+    # Made-up correction of AAA's third close; later rows inherit it through
+    # the return and the 7/10-row frames, and rows before it never change.
+    stored = bars_df(spark)
+    batch = batch_df(spark, [("AAA", "2025-01-08", 110, 112, 98, 101, 1200)])
+    after = G.upsert_bars(stored, batch)
+    changes = ingest.metric_changes(stored, after, ingest.touched_keys(stored, batch)).collect()
+    dates = sorted(r.date.isoformat() for r in changes)
+    aaa = [d for t, d, *_ in GOLDEN if t == "AAA"]
+    assert dates == aaa[2:]
+    assert {r.change for r in changes} == {"recomputed"}
+    first = [r for r in changes if r.date.isoformat() == "2025-01-08"][0]
+    assert first.old_daily_return == pytest.approx(-0.1) and first.new_daily_return == pytest.approx(-0.0818181818)
