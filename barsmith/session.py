@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -41,8 +42,7 @@ def shared_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     root = tempfile.mkdtemp(prefix="barsmith-")
     spark.sparkContext.setCheckpointDir(root)
@@ -54,13 +54,14 @@ def new_run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and read it from there.
+def materialize(df: DataFrame, name: str = "step") -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it from there.
 
-    Used where one expensive result (parsed responses) feeds several
-    branches of a later plan: the branches then read the written copy
+    Used where one expensive result feeds several branches of a later plan:
+    the branches then read the columns they need from the written copy
     instead of each recomputing it, and a lost executor re-reads files
-    rather than re-parsing.
+    rather than computing again.
     """
-    shared_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    folder = new_run_folder(df.sparkSession, name)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
