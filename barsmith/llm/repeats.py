@@ -29,7 +29,7 @@ MIX = np.uint64(0xD6E8FEB86659FD93)
 
 
 def piece_bytes(length: int) -> int:
-    return max(1, min(64, length // 4))
+    return max(1, min(32, length // 4))
 
 
 def _powers(factor: int, n: int) -> np.ndarray:
@@ -151,7 +151,7 @@ def matched_reach(left: list[bytes], right: list[bytes], groups: np.ndarray, lea
 
 
 def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
-    """``(piece, around, left, right)`` for surroundings that match others in part.
+    """``(piece, around, left, right)`` for surroundings that occur once and match others in part.
 
     ``kinds`` has each pair of piece and surroundings once, with a place where
     it occurs.  A piece with very many surroundings is compared in pairs of
@@ -159,18 +159,18 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
     """
     piece = piece_bytes(length)
     reach = length - piece
-    several = kinds.groupBy("piece").agg(F.count("*").alias("n")).where("n > 1")
-    several = several.withColumn("parts", F.ceil(F.col("n") / GROUP_ROWS).cast("int"))
-    wanted = kinds.join(several, "piece").select("piece", "around", "parts", "first.doc", "first.place")
-    wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("place", "piece", "around", "parts")).alias("wanted"))
+    several = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    several = several.select("piece", F.ceil(F.col("kinds") / GROUP_ROWS).cast("int").alias("parts"))
+    wanted = kinds.join(several, "piece").select("piece", "around", "parts", (F.col("n") == 1).alias("once"), "first.doc", "first.place")
+    wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("place", "piece", "around", "parts", "once")).alias("wanted"))
 
-    @F.pandas_udf("array<struct<piece:long,around:long,parts:int,before:binary,after:binary>>")
+    @F.pandas_udf("array<struct<piece:long,around:long,parts:int,once:boolean,before:binary,after:binary>>")
     def surroundings(text: pd.Series, wanted: pd.Series) -> pd.Series:
         found = []
         for t, places in zip(text, wanted):
             t = _bytes(t)
             found.append([
-                {"piece": w["piece"], "around": w["around"], "parts": w["parts"], "before": t[max(0, w["place"] - reach) : w["place"]][::-1], "after": t[w["place"] + piece : w["place"] + length]}
+                {**{k: w[k] for k in ("piece", "around", "parts", "once")}, "before": t[max(0, w["place"] - reach) : w["place"]][::-1], "after": t[w["place"] + piece : w["place"] + length]}
                 for w in places
             ])
         return pd.Series(found)
@@ -178,7 +178,6 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
     cut = texts.join(wanted, "doc").select(F.explode(surroundings("text", "wanted")).alias("s")).select("s.*")
     part = F.expr("pmod(around, parts)")
     pairs = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-    pairs = pairs.withColumn("group", F.hash("piece", F.least(part, "other"), F.greatest(part, "other")))
     pairs = pairs.withColumn("low", F.least(part, "other")).withColumn("high", F.greatest(part, "other"))
 
     def compare(batches):
@@ -199,11 +198,11 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
         rows = rows.drop_duplicates(["piece", "low", "high", "around"])
         groups = rows.groupby(["piece", "low", "high"], sort=False).ngroup().to_numpy()
         left, right = matched_reach(rows["before"].tolist(), rows["after"].tolist(), groups, reach)
-        found = left >= 0
+        found = (left >= 0) & rows["once"].to_numpy()
         return pd.DataFrame({"piece": rows["piece"][found], "around": rows["around"][found], "left": left[found], "right": right[found]})
 
     pairs = pairs.repartition("piece", "low", "high").sortWithinPartitions("piece", "low", "high")
-    matches = pairs.select("piece", "low", "high", "around", "before", "after").mapInPandas(compare, "piece long, around long, left long, right long")
+    matches = pairs.select("piece", "low", "high", "around", "once", "before", "after").mapInPandas(compare, "piece long, around long, left long, right long")
     return matches.groupBy("piece", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
 
 
@@ -224,7 +223,7 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     piece = piece_bytes(length)
     reach = F.lit(length - piece).cast("long")
     whole = kinds.where("n > 1").select("piece", "around", reach.alias("left"), reach.alias("right"))
-    matches = whole.union(_partial_matches(texts, kinds, length)).groupBy("piece", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    matches = whole.union(_partial_matches(texts, kinds, length))
     spans = anchors.join(matches, ["piece", "around"]).selectExpr("doc AS spans_of", f"struct(greatest(place - left, 0) AS low, place + {piece} + right AS high) AS span")
     spans = spans.groupBy("spans_of").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     kept = [docs[c] for c in docs.columns if c != into]
