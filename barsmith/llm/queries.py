@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import decontamination, packing, repeats, simhash, token_files, toxicity, warc
+from barsmith.llm import cotraining, decontamination, languages, packing, repeats, simhash, syncmers, token_files, toxicity, warc
 from barsmith.session import new_run_folder
 
 TOXIC_FROM = 0.7
@@ -83,3 +83,24 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents")
     shards = token_files.write_token_files(docs, new_run_folder(spark, "tokens"))
     return token_files.read_token_files(spark, shards, "doc_id", docs.schema["doc_id"].dataType, ids=False)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Main language of every document; a quarter of the documents is held out of training."""
+    docs, held_out = table(spark, folder, "documents"), in_fold("doc_id", 4, 2)
+    model = languages.fit_languages(docs.where(~held_out))
+    found = docs.select("doc_id", held_out.alias("held_out"), languages.language(docs, model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.share").alias("score"))
+
+
+def edited_document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of a copy whose last third is replaced."""
+    return syncmers.edited_fingerprints(table(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document; a fifth of the labelled ones is held out of training."""
+    docs, held_out = table(spark, folder, "documents"), in_fold("doc_id", 5, 3)
+    model = cotraining.fit_quality(docs.where(~held_out), table(spark, folder, "labels"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), cotraining.quality(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
