@@ -68,11 +68,11 @@ def in_ranges(texts: DataFrame, ranges: int) -> DataFrame:
     place = F.size(F.filter(F.array(*[F.lit(b) for b in bounds]), lambda b: b <= F.col("key"))) if bounds else F.lit(0)
     placed = texts.withColumn("range", place)
     firsts = sorted(((r["range"], r["first"]) for r in placed.groupBy("range").agg(F.max("key").alias("first")).collect()), reverse=True)  # a row per range
-    edge, closes = F.lit(False), F.lit(None).cast("int")
+    kind = texts.schema["key"].dataType
+    lead, closes = [F.lit(None).cast(kind)] * (len(bounds) + 1), [F.lit(None).cast("int")] * (len(bounds) + 1)
     for (before, _), (after, first) in zip(firsts, firsts[1:] + firsts[:1]):
-        leads = (F.col("range") == after) & F.col("key").eqNullSafe(F.lit(first))
-        edge, closes = edge | leads, F.when(leads, before).otherwise(closes)
-    copies = placed.where(edge).withColumn("range", closes)
+        lead[after], closes[after] = F.lit(first).cast(kind), F.lit(before)
+    copies = placed.where(F.get(F.array(*lead), F.col("range")).eqNullSafe(F.col("key"))).withColumn("range", F.get(F.array(*closes), F.col("range")))
     return placed.withColumn("edge", F.lit(False)).union(copies.withColumn("edge", F.lit(True)))
 
 
