@@ -151,17 +151,17 @@ def matched_reach(left: list[bytes], right: list[bytes], groups: np.ndarray, lea
 
 
 def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFrame:
-    """``(piece, around, left, right)`` for surroundings that occur once and match others in part.
+    """``(around, left, right)`` for surroundings that occur once and match others in part.
 
-    ``kinds`` has each pair of piece and surroundings once, with a place where
-    it occurs.  A piece with very many surroundings is compared in pairs of
+    ``kinds`` has all surroundings once, with the piece in their middle and a
+    place where they occur.  A piece with very many surroundings is compared in pairs of
     bounded groups, so no task holds all of them.
     """
     piece = piece_bytes(length)
     reach = length - piece
     several = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
     several = several.select("piece", F.ceil(F.col("kinds") / GROUP_ROWS).cast("int").alias("parts"))
-    wanted = kinds.join(several, "piece").select("piece", "around", "parts", (F.col("n") == 1).alias("once"), "first.doc", "first.place")
+    wanted = kinds.join(several, "piece").select("piece", "around", "parts", (F.col("n") == 1).alias("once"), "doc", "place")
     wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("place", "piece", "around", "parts", "once")).alias("wanted"))
 
     @F.pandas_udf("array<struct<piece:long,around:long,parts:int,once:boolean,before:binary,after:binary>>")
@@ -199,11 +199,11 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
         groups = rows.groupby(["piece", "low", "high"], sort=False).ngroup().to_numpy()
         left, right = matched_reach(rows["before"].tolist(), rows["after"].tolist(), groups, reach)
         found = (left >= 0) & rows["once"].to_numpy()
-        return pd.DataFrame({"piece": rows["piece"][found], "around": rows["around"][found], "left": left[found], "right": right[found]})
+        return pd.DataFrame({"around": rows["around"][found], "left": left[found], "right": right[found]})
 
     pairs = pairs.repartition("piece", "low", "high").sortWithinPartitions("piece", "low", "high")
-    matches = pairs.select("piece", "low", "high", "around", "once", "before", "after").mapInPandas(compare, "piece long, around long, left long, right long")
-    return matches.groupBy("piece", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    matches = pairs.select("piece", "low", "high", "around", "once", "before", "after").mapInPandas(compare, "around long, left long, right long")
+    return matches.groupBy("around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
 
 
 def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, into: str = "repeats") -> DataFrame:
@@ -218,13 +218,14 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     doc = F.xxhash64(key, text)
     texts = docs.select(doc.alias("doc"), F.col(text).alias("text"))
     anchors = materialize(_anchors(texts.where(F.octet_length("text") >= length), length), "anchors")
-    kinds = anchors.groupBy("piece", "around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place")).alias("first"))
+    kinds = anchors.groupBy("around").agg(F.count("*").alias("n"), F.min(F.struct("doc", "place", "piece")).alias("first"))
+    kinds = kinds.select("around", "n", "first.*")
     kinds = materialize(kinds, "anchors")
     piece = piece_bytes(length)
     reach = F.lit(length - piece).cast("long")
-    whole = kinds.where("n > 1").select("piece", "around", reach.alias("left"), reach.alias("right"))
+    whole = kinds.where("n > 1").select("around", reach.alias("left"), reach.alias("right"))
     matches = whole.union(_partial_matches(texts, kinds, length))
-    spans = anchors.join(matches, ["piece", "around"]).selectExpr("doc AS spans_of", f"struct(greatest(place - left, 0) AS low, place + {piece} + right AS high) AS span")
+    spans = anchors.select("around", "doc", "place").join(matches, "around").selectExpr("doc AS spans_of", f"struct(greatest(place - left, 0) AS low, place + {piece} + right AS high) AS span")
     spans = spans.groupBy("spans_of").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     kept = [docs[c] for c in docs.columns if c != into]
     return docs.join(spans, doc == spans.spans_of, "left").select(*kept, spans.spans.alias(into))
