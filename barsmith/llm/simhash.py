@@ -187,9 +187,14 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle_words: int = 3, distance: int = 3) -> DataFrame:
     """``docs`` with one row of each group of near duplicates: that with the smallest key.
 
-    Of rows that share this key, one stays; a NULL key comes last.
+    Of rows that share this key and text, one stays; a NULL key comes last.
+    Only keys and fingerprints are written in between, not the texts.
     """
-    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), F.monotonically_increasing_id().alias("row"))
-    marked = materialize(docs.select(F.struct(*docs.columns).alias("doc"), order.alias("key"), simhash(text, shingle_words).alias("fingerprint")), "documents")
-    others = grouped(marked.select("key", "fingerprint"), distance).where("component.row != key.row").select(F.col("key.row").alias("row"))
-    return marked.join(others, marked.key.row == others.row, "left_anti").select("doc.*")
+    mark = F.xxhash64(key, text)
+    order = F.struct(F.col(key).isNull().alias("unnamed"), F.col(key).alias("key"), mark.alias("mark"))
+    prints = materialize(docs.select(order.alias("key"), simhash(text, shingle_words).alias("fingerprint")), "fingerprints")
+    rows = grouped(prints, distance).groupBy("key", "component").agg(F.count("*").alias("copies"))
+    rows = materialize(rows.where("key != component OR copies > 1").selectExpr("key.key AS named", "key.mark AS mark", "key = component AS stays"), "fingerprints")
+    same = (mark == rows.mark) & docs[key].eqNullSafe(rows.named)
+    repeated = docs.join(rows.where("stays"), same, "left_semi").dropDuplicates([key, text])
+    return docs.join(rows, same, "left_anti").union(repeated)

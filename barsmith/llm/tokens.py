@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 2_000_000
+KEPT_WORDS = 600_000
 _PLAIN = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
