@@ -256,16 +256,17 @@ def union_ticker_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def preview_batch(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
-    collapsed, _ = polls.poll_batch(t.responses(), t.watchlist(), first_poll(t))
-    return polls.preview_batch(collapsed)
+    poll = t.responses().where(F.col("batch_ts") == first_poll(t))
+    return polls.preview_batch(polls.typed_poll_entries(poll, t.watchlist()))
 
 
 # --- merge -----------------------------------------------------------------------
 
 
 def _first_poll_batch(t: Tables) -> DataFrame:
-    collapsed, verdict = polls.poll_batch(t.responses(), t.watchlist(), first_poll(t))
-    return polls.accepted_batch(materialize(collapsed), verdict)
+    collapsed, _ = polls.poll_batch(t.responses(), t.watchlist(), first_poll(t))
+    collapsed = materialize(collapsed)
+    return polls.accepted_batch(collapsed, polls.poll_verdicts(collapsed))
 
 
 def insert_new_bars(spark: SparkSession, folder: str) -> DataFrame:

@@ -269,14 +269,14 @@ def union_ticker_batches(responses: DataFrame, batch_ts: Column | str) -> DataFr
     )
 
 
-def preview_batch(collapsed: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` batch rows by Ticker ascending (bytes) then Date descending."""
-    return (
-        batch_rows(collapsed)
-        .select(*BATCH_COLUMNS)
-        .orderBy(F.col("Ticker").asc(), F.col("Date").desc_nulls_last())
-        .limit(n)
-    )
+def preview_batch(entries: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` rows of a poll's typed entries by Ticker ascending (bytes) then Date descending.
+
+    Identical re-deliveries count once; different responses for a ticker show
+    all their rows.
+    """
+    rows = entries.dropDuplicates(["Ticker", "date_key", "_source"]).withColumn("curr_timestamp", F.col("batch_ts"))
+    return rows.select(*BATCH_COLUMNS).orderBy(F.col("Ticker").asc(), F.col("Date").desc_nulls_last()).limit(n)
 
 
 def validation_report(verdicts: DataFrame) -> DataFrame:
@@ -291,8 +291,3 @@ def repeated_keys(collapsed: DataFrame) -> DataFrame:
     return collapsed.where((F.col("sources") > 1) & F.col("Date").isNotNull()).select(
         "batch_ts", F.col("Date").alias("date"), F.col("Ticker").alias("ticker"), F.col("sources").alias("occurrences")
     )
-
-
-def store_rows(batch: DataFrame) -> DataFrame:
-    """A batch in stored names (lower case, storage order)."""
-    return to_store(batch)

@@ -24,7 +24,7 @@ cells AS (
 ),
 shapes AS (
     SELECT file_name, k,
-           count(*) FILTER (WHERE v <> '' AND NOT regexp_full_match(v, '[+-]?[0-9]+')) AS not_int,
+           count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[+-]?[0-9]+') AND TRY_CAST(v AS BIGINT) IS NOT NULL)) AS not_int,
            count(*) FILTER (WHERE v <> '' AND NOT regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')) AS not_num,
            count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(v AS DATE) IS NOT NULL)) AS not_date,
            count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')

@@ -138,7 +138,7 @@ def ingest_poll(
         report = RunReport(source, "accepted", v["bars"], [], inserted, updated, version)
         current = _current(bars_table, seed)
         if incremental_metrics and before is not None and metrics_table.exists():
-            touched = touched_keys(before, batch)
+            touched = touched_keys(before, batch).unionByName(stale_keys(current, metrics_table.read())).distinct()
             refreshed = refresh_metrics(current, touched, metrics_table.read())
             report.metrics_version = metrics_table.write(refreshed)
         else:
@@ -312,3 +312,12 @@ def metric_changes(bars_before: DataFrame, bars_after: DataFrame, touched: DataF
 def touched_keys(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Keys an upsert of ``batch`` inserts or changes."""
     return insert_new_bars(stored, batch).select(*KEY).unionByName(detect_changed_bars(stored, batch).select(*KEY))
+
+
+def stale_keys(bars: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Keys of bars that the metrics don't reflect: missing, or with another stamp.
+
+    A run that stopped between writing bars and metrics leaves such bars; the
+    next refresh picks them up here.
+    """
+    return bars.join(metrics.select(*KEY, "curr_timestamp"), [*KEY, "curr_timestamp"], "left_anti").select(*KEY)

@@ -32,23 +32,7 @@ OK = "ok"
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    return spread(spark.read.schema(RESPONSES_SCHEMA).parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin ``df`` over the cluster when its scan yields fewer tasks
-    than there are cores.
-
-    Parsing bodies is CPU-bound, and a small table stored as one row group
-    scans as a single task.  Large inputs already split into many tasks and
-    are returned untouched, so no shuffle is added at scale.
-    """
-    try:
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = df.rdd.getNumPartitions()
-    except Exception:
-        return df
-    return df.repartition(cores) if tasks < cores else df
+    return spark.read.schema(RESPONSES_SCHEMA).parquet(path)
 
 
 def read_watchlist(spark: SparkSession, path: str) -> DataFrame:
@@ -72,9 +56,10 @@ def scan_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-# One parse of the body: the series member as raw JSON text, and the body
-# itself when it is not a JSON object.
-_DOCUMENT = f"struct<`{SERIES_MEMBER}`: string, _corrupt: string>"
+# One parse of the body, as the only element of an array: text after the object,
+# or a second object, then spoils the array or adds to it.
+_DOCUMENT = f"array<struct<`{SERIES_MEMBER}`: map<string, string>>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def classify_responses(responses: DataFrame) -> DataFrame:
@@ -87,14 +72,15 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     value the raw JSON text of one entry (an entry that is not an object
     spoils only itself).
 
-    The body is parsed once, into the series member's text plus a corrupt
-    record marker; only the series text is parsed again, into entries.
+    The body is parsed once, and must be one JSON object from its first to its
+    last character.
     """
     status = F.col("status")
     body = F.col("body")
-    doc = F.from_json(body, _DOCUMENT, {"columnNameOfCorruptRecord": "_corrupt"})
-    is_object = F.col("_doc").isNotNull() & F.col("_doc")["_corrupt"].isNull()
-    entries = F.map_entries(F.from_json(F.col("_doc")[SERIES_MEMBER], "map<string,string>"))
+    doc = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _DOCUMENT, _STRICT)
+    ends = F.rtrim(F.translate(body, "\r\n\t", "   ")).endswith("}")
+    is_object = ends & (F.size("_doc") == 1) & F.get("_doc", F.lit(0)).isNotNull()
+    entries = F.map_entries(F.get("_doc", F.lit(0))[SERIES_MEMBER])
     cls = (
         F.when(status.isNotNull() & ((status < 200) | (status > 299)), F.lit(HTTP_ERROR))
         .when(body.isNull() | (body == "") | ~F.coalesce(is_object, F.lit(False)), F.lit(BAD_JSON))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from barsmith.operators import polls as P
 from barsmith.sources import responses as R
@@ -32,12 +33,19 @@ def test_classes(spark):
         resp(10, "null"),
         resp(11, None, status=503),
         resp(12, '{"Time Series (Daily)": "x"}'),
+        resp(13, GOOD + " trailing"),
+        resp(14, GOOD + GOOD),
+        resp(15, GOOD.replace('"', "'")),
+        resp(16, json.dumps({"Time Series (Daily)": '{"2025-01-07": {"4. close": "1"}}'})),
+        resp(17, f" {GOOD}\n"),
+        resp(18, f"{GOOD},{GOOD}"),
     ]
     got = {r.response_id: (r["class"], r.n_dates) for r in R.classify_with_counts(responses_df(spark, rows)).collect()}
     assert got == {
         1: ("ok", 2), 2: ("ok", 2), 3: ("http_error", 0), 4: ("http_error", 0), 5: ("bad_json", 0),
         6: ("bad_json", 0), 7: ("no_series", 0), 8: ("no_series", 0), 9: ("bad_json", 0),
         10: ("bad_json", 0), 11: ("http_error", 0), 12: ("no_series", 0),
+        13: ("bad_json", 0), 14: ("bad_json", 0), 15: ("bad_json", 0), 16: ("no_series", 0), 17: ("ok", 2), 18: ("bad_json", 0),
     }
 
 
@@ -93,3 +101,16 @@ def test_poll_verdicts_and_redeliveries(spark):
     assert (v[P0 + dt.timedelta(days=3)].verdict, v[P0 + dt.timedelta(days=3)].bars) == ("empty", 0)
     keys = P.repeated_keys(collapsed).collect()
     assert sorted((k.ticker, k.date.isoformat(), k.occurrences) for k in keys) == [("BBB", "2025-01-06", 2), ("BBB", "2025-01-07", 2)]
+
+
+def test_preview_shows_every_row_of_the_batch(spark):
+    # Made-up polls: a re-delivery of the first response and a different second one.
+    other = series_body([("2025-01-07", "1", "1", "1", "7.5", "5")])
+    df = responses_df(spark, [resp(1, GOOD), resp(2, GOOD), resp(3, other)])
+    rows = P.preview_batch(P.typed_poll_entries(df, watchlist_df(spark))).collect()
+    assert sorted((str(r.Date), r.Close) for r in rows) == [("2025-01-06", 100.0), ("2025-01-07", 7.5), ("2025-01-07", 110.0)]
+
+
+def test_a_final_newline_is_no_part_of_a_number(spark):
+    body = series_body([("2025-01-07", "1", "1", "1", "1", "5\n")])
+    assert [r.Volume for r in R.cast_bar_fields(responses_df(spark, [resp(1, body)])).collect()] == [None]
