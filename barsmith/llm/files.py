@@ -10,6 +10,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def file_system(path: str) -> tuple[fs.FileSystem, str]:
@@ -42,6 +43,17 @@ def read_each(spark: SparkSession, paths: list, read, schema: str) -> DataFrame:
     return spark.range(0, len(paths), 1, max(1, len(paths))).mapInArrow(per_task, schema)
 
 
+def sampled(rows: DataFrame, key: str, text: str, count: int) -> DataFrame:
+    """At most ``count`` rows with a text below 64 KB, picked by a hash of their key.
+
+    The keys are picked first, so tasks send the driver keys, not texts.
+    """
+    keys = rows.select(F.col(key).alias("picked_key")).where("picked_key IS NOT NULL")
+    picked = keys.orderBy(F.xxhash64("picked_key"), "picked_key").limit(count).distinct()
+    chosen = rows.join(F.broadcast(picked), rows[key] == picked.picked_key, "left_semi")  # ``count`` keys at most
+    return chosen.where(F.octet_length(text) < 1 << 16).limit(count)
+
+
 def trained_dictionary(samples: list[bytes], size: int) -> bytes:
     """A Zstandard dictionary for records like ``samples``; empty if they are too few to learn from."""
     if len(samples) < 8:

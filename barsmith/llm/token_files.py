@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from barsmith.llm.files import dictionary_of, file_system, new_file, read_each, trained_dictionary
+from barsmith.llm.files import dictionary_of, file_system, new_file, read_each, sampled, trained_dictionary
 from barsmith.llm.tokens import default_tokenizer, encoded_batches, word_encoder
 
 MAGIC = b"TOKIDS01"
@@ -30,7 +30,7 @@ FOOTER = "<QQ8s"  # index offset, documents, magic
 
 def id_dictionary(docs: DataFrame, key: str, text: str, path: str, end_id: int, width: str, documents: int, size: int) -> bytes:
     """Dictionary from at most ``documents`` documents, picked by a hash of their key."""
-    picked = docs.where(F.octet_length(text) < 1 << 16).orderBy(F.xxhash64(key), key).limit(documents).select(text).toPandas()[text]
+    picked = sampled(docs.select(key, text), key, text, documents).toPandas()[text]
     if picked.empty:
         return b""
     ids, bounds = word_encoder(path).encode(pa.array(picked, pa.string()), end_id)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from barsmith.llm.files import dictionary_of, file_system, new_file, read_each, rows_batch, trained_dictionary
+from barsmith.llm.files import dictionary_of, file_system, new_file, read_each, rows_batch, sampled, trained_dictionary
 
 SKIPPABLE = 0x184D2A5D
 READ_BYTES = 1 << 16
@@ -75,8 +75,8 @@ def write_archives(
     records, picked by a hash of their key; without enough of them, records
     are compressed without one.  An empty table gives no archive.
     """
-    small = pages.where(F.octet_length(html) < 1 << 16).orderBy(F.xxhash64(key), key).limit(dictionary_records)
-    samples = [record(p, u, h.encode("utf-8", "surrogatepass"), "") for p, u, h in small.select(key, url, html).collect()]
+    small = sampled(pages.select(key, url, html), key, html, dictionary_records)
+    samples = [record(p, u, h.encode("utf-8", "surrogatepass"), "") for p, u, h in small.collect()]
     dictionary = trained_dictionary(samples, dictionary_bytes)
 
     def write(batches):
