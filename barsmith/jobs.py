@@ -131,6 +131,18 @@ def poll_metric_impact(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.metric_changes(stored, merge.upsert_bars(stored, batch), touched)
 
 
+def metrics_snapshot_diff(spark: SparkSession, folder: str, old: str | None = None, new: str | None = None) -> DataFrame:
+    """Metric rows that differ between two snapshots, by default the second newest and the newest."""
+    kept = spark.read.parquet(f"{folder}/metrics_snapshots.parquet")
+    newest = [r[0] for r in kept.select("snapshot_ts").where("snapshot_ts IS NOT NULL").distinct().orderBy(F.desc("snapshot_ts")).limit(2).collect()]
+    newest += [None] * (2 - len(newest))
+
+    def snapshot(stamp) -> DataFrame:
+        return kept.where(F.col("snapshot_ts") == F.lit(stamp).cast("timestamp_ntz"))
+
+    return metrics.metrics_diff(snapshot(old or newest[1]), snapshot(new or newest[0]))
+
+
 # --- stored bars and watchlist reports -------------------------------------------
 
 
@@ -147,6 +159,10 @@ def bar_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.bar_gaps(Tables(spark, folder).bars())
 
 
+def monthly_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.monthly_bars(Tables(spark, folder).bars())
+
+
 def price_sanity_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.price_sanity_report(Tables(spark, folder).bars())
 
@@ -284,6 +300,20 @@ def update_changed_bars(spark: SparkSession, folder: str) -> DataFrame:
     return merge.update_changed_bars(t.bars(), _first_poll_batch(t))
 
 
+def poll_merge_preview(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """What merging a poll (by default the earliest) would do to the stored bars; nothing is written to them.
+
+    A poll that isn't accepted gives one row with its verdict only.
+    """
+    t = Tables(spark, folder)
+    collapsed = materialize(polls.poll_batch(t.responses(), t.watchlist(), poll or first_poll(t))[0])
+    verdict = polls.poll_verdicts(collapsed)
+    outcome = F.coalesce(verdict.select("verdict").scalar(), F.lit("empty"))  # a poll without bars has no verdict row
+    rows = merge.merge_preview(t.bars(), polls.accepted_batch(collapsed, verdict)).select(F.lit("accepted").alias("verdict"), "*")
+    refused = spark.range(1).select(outcome.alias("verdict")).where("verdict != 'accepted'")
+    return rows.unionByName(refused, allowMissingColumns=True)
+
+
 def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the earliest poll into the stored bars as a new snapshot."""
     t = Tables(spark, folder)
@@ -303,6 +333,13 @@ def bar_change_log(spark: SparkSession, folder: str) -> DataFrame:
     return polls.change_log(folded)
 
 
+def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every version of each bar, as all polls in stamp order make them; read the table back."""
+    folded, _, _ = _fold_all(Tables(spark, folder))
+    table = SnapshotTable(spark, f"{new_run_folder(spark, 'bar_version_history')}/versions")
+    return table.read(table.write(polls.bar_versions(folded)))
+
+
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     folded, verdicts, stored = _fold_all(Tables(spark, folder))
     return polls.step_counts(folded, verdicts, stored)

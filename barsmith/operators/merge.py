@@ -125,3 +125,17 @@ def merge_counts(stored: DataFrame, batch: DataFrame) -> DataFrame:
         matched.select("unchanged").scalar().alias("unchanged"),
         (stored_rows.scalar() - matched.select("n").scalar()).alias("retained"),
     )
+
+
+def merge_preview(stored: DataFrame, batch: DataFrame) -> DataFrame:
+    """What merging ``batch`` would do to each of its rows, with the stored and the new values.
+
+    ``action`` is insert, update or leave.  As in the merge itself, the
+    history streams against the batch.
+    """
+    old, new = [f"old_{c}" for c in VALUES], [f"new_{c}" for c in VALUES]
+    action = F.when(changed(), "update").otherwise("leave").alias("action")
+    matched = _matched(stored, batch).select(action, *KEY, *old, *new)
+    absent = [F.lit(None).cast(stored.schema[c].dataType).alias(f"old_{c}") for c in VALUES]
+    inserted = insert_new_bars(stored, batch)
+    return matched.unionByName(inserted.select(F.lit("insert").alias("action"), *KEY, *absent, *[F.col(c).alias(f"new_{c}") for c in VALUES]))

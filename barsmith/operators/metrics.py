@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.returns import simple_return, ticker_window
-from barsmith.schema import METRIC_COLUMNS
+from barsmith.schema import KEY, METRIC_COLUMNS
 
 SHORT_WINDOW = 7
 LONG_WINDOW = 10
@@ -216,3 +216,32 @@ def ewm_return_volatility(bars: DataFrame, decay: float = EWM_DECAY) -> DataFram
         )
 
     return r.groupBy("ticker").applyInPandas(recurse, "ticker string, date date, ewm_volatility double")
+
+
+# Metrics closer than this, absolutely or relatively, count as equal: summing order may shift last digits.
+SAME_METRIC = 1e-9
+
+
+def _same_metric(a: Column, b: Column) -> Column:
+    """Equal, both NULL, or finite and close; NaN and infinities equal only themselves."""
+    size = F.greatest(F.abs(a), F.abs(b))
+    close = (size < float("inf")) & (F.abs(a - b) <= SAME_METRIC * F.greatest(size, F.lit(1.0)))
+    return a.eqNullSafe(b) | F.coalesce(close, F.lit(False))
+
+
+def metrics_diff(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Keys whose metric rows differ between two versions of the metrics table.
+
+    ``change`` is added, removed or changed; ``differing`` names the differing
+    columns of changed rows.
+    """
+    columns = [c for c in METRIC_COLUMNS if c not in KEY]
+    a = old.select(*KEY, F.lit(True).alias("_in_old"), *[F.col(c).alias(f"old_{c}") for c in columns])
+    b = new.select(*KEY, F.lit(True).alias("_in_new"), *[F.col(c).alias(f"new_{c}") for c in columns])
+    equal = {c: _same_metric(F.col(f"old_{c}"), F.col(f"new_{c}")) for c in columns}
+    equal["curr_timestamp"] = F.col("old_curr_timestamp").eqNullSafe(F.col("new_curr_timestamp"))
+    differing = F.array_compact(F.array(*[F.when(~equal[c], F.lit(c)) for c in columns]))
+    change = F.when(F.col("_in_old").isNull(), "added").when(F.col("_in_new").isNull(), "removed").otherwise("changed")
+    rows = a.join(b, KEY, "full").withColumn("change", change).withColumn("differing", F.when(F.col("change") == "changed", differing))
+    kept = rows.where((F.col("change") != "changed") | (F.size("differing") > 0))
+    return kept.select(*KEY, "change", "differing", *[f"{side}_{c}" for c in columns for side in ("old", "new")])

@@ -214,6 +214,23 @@ def change_log(folded: DataFrame) -> DataFrame:
     )
 
 
+def bar_versions(folded: DataFrame) -> DataFrame:
+    """Every version of each bar, with the polls that wrote and replaced it.
+
+    ``valid_from`` is NULL for rows stored at the start, and ``valid_to`` for
+    current versions.  The windows reuse the partitioning and order of the fold.
+    """
+    w = Window.partitionBy(*KEY).orderBy(F.col("_stored").desc(), F.col("batch_ts").asc())
+    written = folded.where(F.col("_stored") | F.col("action").isin(INSERT, UPDATE))
+    return written.select(
+        *KEY,
+        F.row_number().over(w).alias("version"),
+        *VALUES,
+        F.col("batch_ts").alias("valid_from"),
+        F.lead("batch_ts").over(w).alias("valid_to"),
+    )
+
+
 def step_counts(folded: DataFrame, verdicts: DataFrame, stored: DataFrame) -> DataFrame:
     """Per accepted poll: inserted, updated, unchanged and retained bars.
 

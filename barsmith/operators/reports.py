@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barsmith.functions.returns import ticker_window
+from barsmith.functions.returns import simple_return, ticker_window
 from barsmith.sources.responses import requested_symbols
 
 # A hole longer than a weekend with a holiday: more than 4 calendar days.
@@ -85,3 +85,21 @@ def stale_tickers(watchlist: DataFrame, bars: DataFrame, days: int = STALE_DAYS)
     return behind.where(F.col("last_date").isNull() | (F.col("days_behind") > days)).select(
         "ticker", "last_date", "days_behind"
     )
+
+
+def monthly_bars(bars: DataFrame) -> DataFrame:
+    """One bar per ticker and calendar month, with its return on the ticker's previous stored month.
+
+    Days combine map-side, so the shuffle carries months; the return is NULL
+    in a ticker's first month and after a zero close.
+    """
+    months = bars.groupBy("ticker", F.trunc("date", "month").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_bars"),
+        F.min_by("open", "date").alias("open"),
+        F.max("high").alias("high"),
+        F.min("low").alias("low"),
+        F.max_by("close", "date").alias("close"),
+        F.sum("volume").alias("volume"),
+    )
+    previous = F.lag("close").over(ticker_window(order="month"))
+    return months.withColumn("monthly_return", simple_return("close", previous))
