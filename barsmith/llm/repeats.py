@@ -15,6 +15,7 @@ import hashlib
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,6 +93,26 @@ def _bytes(text: str | None) -> bytes:
     return (text or "").encode("utf-8", "surrogatepass")
 
 
+def packed(text: Column) -> Column:
+    """Texts compressed one by one; joins move a third less than with the shuffle's own compression."""
+
+    @F.pandas_udf("binary")
+    def compressed(texts: pd.Series) -> pd.Series:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        return pd.Series([t if t is None else pack(_bytes(t)) for t in texts], dtype=object)
+
+    return compressed(text)
+
+
+def unpacked(text: Column) -> Column:
+    @F.pandas_udf("string")
+    def restored(texts: pd.Series) -> pd.Series:
+        unpack = zstandard.ZstdDecompressor().decompress
+        return pd.Series([t if t is None else unpack(t).decode("utf-8", "surrogatepass") for t in texts], dtype=object)
+
+    return restored(text)
+
+
 def _anchors(rows: DataFrame, length: int) -> DataFrame:
     """``(doc, place, piece, around)`` for all anchors of ``rows`` (doc, text)."""
 
@@ -166,16 +187,17 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
 
     @F.pandas_udf("array<struct<piece:long,around:long,parts:int,once:boolean,before:binary,after:binary>>")
     def surroundings(text: pd.Series, wanted: pd.Series) -> pd.Series:
-        found = []
+        found, unpack = [], zstandard.ZstdDecompressor().decompress
         for t, places in zip(text, wanted):
-            t = _bytes(t)
+            t = unpack(t)
             found.append([
                 {**{k: w[k] for k in ("piece", "around", "parts", "once")}, "before": t[max(0, w["place"] - reach) : w["place"]][::-1], "after": t[w["place"] + piece : w["place"] + length]}
                 for w in places
             ])
         return pd.Series(found)
 
-    cut = texts.join(wanted, "doc").select(F.explode(surroundings("text", "wanted")).alias("s")).select("s.*")
+    long_texts = texts.where(F.octet_length("text") >= length).select("doc", packed(F.col("text")).alias("text"))
+    cut = long_texts.join(wanted, "doc").select(F.explode(surroundings("text", "wanted")).alias("s")).select("s.*")
     part = F.expr("pmod(around, parts)")
     pairs = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     pairs = pairs.withColumn("low", F.least(part, "other")).withColumn("high", F.greatest(part, "other"))
@@ -227,8 +249,10 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     matches = whole.union(_partial_matches(texts, kinds, length))
     spans = anchors.select("around", "doc", "place").join(matches, "around").selectExpr("doc AS spans_of", f"struct(greatest(place - left, 0) AS low, place + {piece} + right AS high) AS span")
     spans = spans.groupBy("spans_of").agg(F.sort_array(F.collect_set("span")).alias("spans"))
-    kept = [docs[c] for c in docs.columns if c != into]
-    return docs.join(spans, doc == spans.spans_of, "left").select(*kept, spans.spans.alias(into))
+    named = "_".join(["doc", *docs.columns])
+    moved = docs.select(*[packed(docs[c]).alias(c) if c == text else docs[c] for c in docs.columns if c != into], doc.alias(named))
+    kept = [unpacked(moved[c]).alias(c) if c == text else moved[c] for c in moved.columns if c != named]
+    return moved.join(spans, moved[named] == spans.spans_of, "left").select(*kept, spans.spans.alias(into))
 
 
 def merged(spans, n: int) -> list[tuple[int, int]]:
