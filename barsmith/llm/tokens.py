@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-KEPT_WORDS = 600_000
+KEPT_WORDS = 400_000
 _PLAIN = re.compile(r"[a-zß-öø-ÿ]+").fullmatch
 _encoders: dict[str, WordEncoder] = {}
 
@@ -24,13 +24,12 @@ class WordEncoder:
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer, normalizers, pre_tokenizers
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_file(path)
         self.full.encode_special_tokens = True
-        # Lower-case letters only: already normal, and one piece for the merges.
-        self.plain = Tokenizer.from_file(path)
-        self.plain.normalizer = normalizers.Sequence([])
+        # Lower-case letters only: already normal, and one piece for the merges.  Both share one model in memory.
+        self.plain = Tokenizer(self.full.model)
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.forget()
 
@@ -94,7 +93,7 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encoded_batches(batches, path: str, end_id: int, key: str, text: str, rows: int = 1000):
+def encoded_batches(batches, path: str, end_id: int, key: str, text: str, rows: int = 500):
     """``(keys, ids, bounds)`` for slices of Arrow record batches, ``rows`` texts at a time."""
     encoder = word_encoder(path)
     for batch in batches:
