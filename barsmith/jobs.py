@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import landings, merge, metrics, polls, quality, reports
+from barsmith.operators import landings, merge, metrics, polls, quality, reports, risk
 from barsmith.operators.metrics import with_ticker_date_position
 from barsmith.plans import ingest
 from barsmith.schema import BARS_SCHEMA, BATCH_COLUMNS, METRIC_COLUMNS
@@ -104,6 +104,14 @@ def ewm_return_volatility(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.ewm_return_volatility(Tables(spark, folder).bars())
 
 
+def return_correlations(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.return_correlations(Tables(spark, folder).bars())
+
+
+def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
+    return risk.ticker_risk_report(Tables(spark, folder).bars())
+
+
 def rebuild_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the metrics as a new snapshot of the metrics table; read it back."""
     table = SnapshotTable(spark, f"{new_run_folder(spark, 'rebuild_metrics_table')}/metrics")

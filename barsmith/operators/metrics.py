@@ -10,8 +10,6 @@ keeps each window task small however large the table grows.
 
 from __future__ import annotations
 
-import math
-
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -205,15 +203,9 @@ def ewm_return_volatility(bars: DataFrame, decay: float = EWM_DECAY) -> DataFram
 
     def recurse(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("date")
-        out = []
-        v = None
-        for x in pdf["daily_return"].tolist():
-            if x is not None and not (isinstance(x, float) and math.isnan(x)):
-                v = x * x if v is None else decay * v + (1.0 - decay) * x * x
-            out.append(None if v is None else math.sqrt(v))
-        return pd.DataFrame(
-            {"ticker": pdf["ticker"].values, "date": pdf["date"].values, "ewm_volatility": out}
-        )
+        squares = pdf["daily_return"].astype("float64") ** 2
+        variance = squares.ewm(alpha=1.0 - decay, adjust=False, ignore_na=True).mean()
+        return pdf[["ticker", "date"]].assign(ewm_volatility=variance**0.5)
 
     return r.groupBy("ticker").applyInPandas(recurse, "ticker string, date date, ewm_volatility double")
 

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators.merge import to_store
 from barsmith.schema import BAR_COLUMNS, BATCH_COLUMNS, KEY, NUMERIC_BATCH_COLUMNS, VALUES
+from barsmith.session import materialize
 from barsmith.sources.responses import cast_fields, classify_responses, explode_series, scan_responses
 
 MISSING_VALUES_MESSAGE = "Data contains missing values."
@@ -235,8 +236,9 @@ def step_counts(folded: DataFrame, verdicts: DataFrame, stored: DataFrame) -> Da
     """Per accepted poll: inserted, updated, unchanged and retained bars.
 
     Retained is the table size just before the poll minus the stored keys it
-    matched; the size is the stored count plus the inserts of earlier polls,
-    a running sum over one row per poll.
+    matched; the size is the stored count plus the inserts of earlier polls.
+    Those are summed up within each day and then over one row per day, so no
+    task holds all polls.
     """
     steps = folded.where(~F.col("_stored")).groupBy("batch_ts").agg(
         F.count_if(F.col("action") == INSERT).alias("inserted"),
@@ -245,10 +247,15 @@ def step_counts(folded: DataFrame, verdicts: DataFrame, stored: DataFrame) -> Da
     )
     accepted = verdicts.where(F.col("accepted")).select("batch_ts")
     per_poll = accepted.join(steps, "batch_ts", "left").fillna(0, ["inserted", "updated", "unchanged"])
+    day = F.coalesce(F.to_date("batch_ts"), F.lit("0001-01-01").cast("date"))
+    per_poll = materialize(per_poll.withColumn("_day", day), "poll_steps")  # one small row per poll
+    before = (Window.unboundedPreceding, -1)
+    earlier_days = F.sum(F.sum("inserted")).over(Window.orderBy("_day").rowsBetween(*before))
+    days = per_poll.groupBy("_day").agg(F.coalesce(earlier_days, F.lit(0)).alias("_earlier_days"))
+    same_day = F.sum("inserted").over(Window.partitionBy("_day").orderBy("batch_ts").rowsBetween(*before))
     stored_rows = stored.select(F.count(F.lit(1))).scalar()
-    earlier = Window.orderBy("batch_ts").rowsBetween(Window.unboundedPreceding, -1)
-    size_before = stored_rows + F.coalesce(F.sum("inserted").over(earlier), F.lit(0))
-    return per_poll.select(
+    size_before = stored_rows + F.col("_earlier_days") + F.coalesce(same_day, F.lit(0))
+    return per_poll.join(days, "_day").select(
         "batch_ts",
         F.col("inserted").cast("bigint").alias("inserted"),
         F.col("updated").cast("bigint").alias("updated"),
