@@ -6,8 +6,8 @@ and returns a DataFrame (nothing is collected).  Jobs that maintain tables
 write them under a fresh folder inside the cluster's shared checkpoint
 folder and return what they read back.
 
-Parameters that a production run passes explicitly (the poll to ingest, the
-replay file, the date to rank) default to values derived from the data: the
+Parameters that a production run passes explicitly (``poll``, the stamp of the
+poll to ingest, ``file_name`` of a replay file, ``date`` to rank) default to values derived from the data: the
 earliest poll, the first replay file by name, the newest stored date.
 """
 
@@ -88,8 +88,8 @@ def top_daily_movers(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.top_daily_movers(Tables(spark, folder).bars(), k=10)
 
 
-def volatility_ranking(spark: SparkSession, folder: str) -> DataFrame:
-    return metrics.volatility_ranking(Tables(spark, folder).bars())
+def volatility_ranking(spark: SparkSession, folder: str, date: str | None = None) -> DataFrame:
+    return metrics.volatility_ranking(Tables(spark, folder).bars(), date)
 
 
 def daily_market_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -119,22 +119,22 @@ def rebuild_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(version).select(*METRIC_COLUMNS)
 
 
-def incremental_metrics_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the earliest poll, then refresh only the metric rows it can affect."""
+def incremental_metrics_refresh(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """Merge a poll, then refresh only the metric rows it can affect."""
     t = Tables(spark, folder)
     bars_table, metrics_table = _tables(spark, new_run_folder(spark, "incremental_metrics_refresh"))
     ingest.rebuild_metrics(t.bars(), metrics_table)
     ingest.ingest_poll(
-        t.responses(), t.watchlist(), first_poll(t), bars_table, metrics_table, seed=t.bars(), incremental_metrics=True
+        t.responses(), t.watchlist(), poll or first_poll(t), bars_table, metrics_table, seed=t.bars(), incremental_metrics=True
     )
     return metrics_table.read().select(*METRIC_COLUMNS)
 
 
-def poll_metric_impact(spark: SparkSession, folder: str) -> DataFrame:
-    """Metric rows that merging the earliest poll changes, with old and new values."""
+def poll_metric_impact(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """Metric rows that merging a poll changes, with old and new values."""
     t = Tables(spark, folder)
     stored = t.bars()
-    batch = _first_poll_batch(t)
+    batch = _poll_batch(t, poll)
     touched = ingest.touched_keys(stored, batch)
     return ingest.metric_changes(stored, merge.upsert_bars(stored, batch), touched)
 
@@ -151,6 +151,21 @@ def metrics_snapshot_diff(spark: SparkSession, folder: str, old: str | None = No
     return metrics.metrics_diff(snapshot(old or newest[1]), snapshot(new or newest[0]))
 
 
+def expire_table_snapshots(spark: SparkSession, folder: str, keep: int = 1) -> DataFrame:
+    """Write the kept copies of the metrics table as successive snapshots, then delete all but the newest ``keep``."""
+    copies = spark.read.parquet(f"{folder}/metrics_snapshots.parquet")
+    stamps = [r[0] for r in copies.select("snapshot_ts").where("snapshot_ts IS NOT NULL").distinct().orderBy("snapshot_ts").collect()]
+    table = SnapshotTable(spark, f"{new_run_folder(spark, 'expire_table_snapshots')}/metrics")
+    written = {}
+    for stamp in stamps:
+        version = table.write(copies.where(F.col("snapshot_ts") == F.lit(stamp).cast("timestamp_ntz")).select(*METRIC_COLUMNS))
+        written[version] = (stamp, table.read(version).count())
+    table.expire(keep)
+    left = {version: table.read(version).count() for version in table.versions()}
+    rows = [(stamp, n, version in left, left.get(version, 0)) for version, (stamp, n) in written.items()]
+    return spark.createDataFrame(rows, "snapshot_ts timestamp_ntz, rows bigint, kept boolean, rows_left bigint")
+
+
 # --- stored bars and watchlist reports -------------------------------------------
 
 
@@ -273,39 +288,40 @@ def poll_validation_report(spark: SparkSession, folder: str) -> DataFrame:
     return polls.validation_report(verdicts)
 
 
-def union_ticker_batches(spark: SparkSession, folder: str) -> DataFrame:
+def union_ticker_batches(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return polls.union_ticker_batches(t.responses(), first_poll(t))
+    return polls.union_ticker_batches(t.responses(), poll or first_poll(t))
 
 
-def preview_batch(spark: SparkSession, folder: str) -> DataFrame:
+def preview_batch(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    poll = t.responses().where(F.col("batch_ts") == first_poll(t))
-    return polls.preview_batch(polls.typed_poll_entries(poll, t.watchlist()))
+    stamp = F.lit(poll or first_poll(t)).cast("timestamp_ntz")
+    one = t.responses().where(F.col("batch_ts") == stamp)
+    return polls.preview_batch(polls.typed_poll_entries(one, t.watchlist()))
 
 
 # --- merge -----------------------------------------------------------------------
 
 
-def _first_poll_batch(t: Tables) -> DataFrame:
-    collapsed, _ = polls.poll_batch(t.responses(), t.watchlist(), first_poll(t))
+def _poll_batch(t: Tables, poll: str | None) -> DataFrame:
+    collapsed, _ = polls.poll_batch(t.responses(), t.watchlist(), poll or first_poll(t))
     collapsed = materialize(collapsed)
     return polls.accepted_batch(collapsed, polls.poll_verdicts(collapsed))
 
 
-def insert_new_bars(spark: SparkSession, folder: str) -> DataFrame:
+def insert_new_bars(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return merge.insert_new_bars(t.bars(), _first_poll_batch(t))
+    return merge.insert_new_bars(t.bars(), _poll_batch(t, poll))
 
 
-def detect_changed_bars(spark: SparkSession, folder: str) -> DataFrame:
+def detect_changed_bars(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return merge.detect_changed_bars(t.bars(), _first_poll_batch(t))
+    return merge.detect_changed_bars(t.bars(), _poll_batch(t, poll))
 
 
-def update_changed_bars(spark: SparkSession, folder: str) -> DataFrame:
+def update_changed_bars(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
     t = Tables(spark, folder)
-    return merge.update_changed_bars(t.bars(), _first_poll_batch(t))
+    return merge.update_changed_bars(t.bars(), _poll_batch(t, poll))
 
 
 def poll_merge_preview(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
@@ -322,11 +338,11 @@ def poll_merge_preview(spark: SparkSession, folder: str, poll: str | None = None
     return rows.unionByName(refused, allowMissingColumns=True)
 
 
-def upsert_bars(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the earliest poll into the stored bars as a new snapshot."""
+def upsert_bars(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """Merge a poll into the stored bars as a new snapshot."""
     t = Tables(spark, folder)
     table = SnapshotTable(spark, f"{new_run_folder(spark, 'upsert_bars')}/bars", BARS_SCHEMA)
-    version = table.write(merge.upsert_bars(t.bars(), _first_poll_batch(t)))
+    version = table.write(merge.upsert_bars(t.bars(), _poll_batch(t, poll)))
     return table.read(version)
 
 
@@ -353,39 +369,39 @@ def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     return polls.step_counts(folded, verdicts, stored)
 
 
-def catch_up_polls(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every landed poll, from the earliest stamp to the latest, in one run."""
+def catch_up_polls(spark: SparkSession, folder: str, start: str | None = None, end: str | None = None) -> DataFrame:
+    """Apply every poll stamped from ``start`` to ``end``, by default all, in one run."""
     t = Tables(spark, folder)
     bounds = t.responses().agg(F.min("batch_ts"), F.max("batch_ts")).first()
     bars_table, metrics_table = _tables(spark, new_run_folder(spark, "catch_up_polls"))
-    ingest.catch_up(t.responses(), t.watchlist(), F.lit(bounds[0]), F.lit(bounds[1]), bars_table, metrics_table, t.bars())
+    ingest.catch_up(t.responses(), t.watchlist(), start or F.lit(bounds[0]), end or F.lit(bounds[1]), bars_table, metrics_table, t.bars())
     return bars_table.read()
 
 
 # --- end-to-end runs -------------------------------------------------------------
 
 
-def ingest_api_batch(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the earliest poll into a copy of the stored bars and rebuild metrics."""
+def ingest_api_batch(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """Ingest a poll into a copy of the stored bars and rebuild metrics."""
     t = Tables(spark, folder)
     bars_table, metrics_table = _tables(spark, new_run_folder(spark, "ingest_api_batch"))
-    ingest.ingest_poll(t.responses(), t.watchlist(), first_poll(t), bars_table, metrics_table, seed=t.bars())
+    ingest.ingest_poll(t.responses(), t.watchlist(), poll or first_poll(t), bars_table, metrics_table, seed=t.bars())
     return bars_table.read() if bars_table.exists() else t.bars()
 
 
-def ingest_csv_replay(spark: SparkSession, folder: str) -> DataFrame:
-    """Replay the first CSV file by name into the stored bars and rebuild metrics."""
+def ingest_csv_replay(spark: SparkSession, folder: str, file_name: str | None = None) -> DataFrame:
+    """Replay a CSV file into the stored bars and rebuild metrics."""
     t = Tables(spark, folder)
     bars_table, metrics_table = _tables(spark, new_run_folder(spark, "ingest_csv_replay"))
-    ingest.ingest_csv_file(t.replay_lines(), first_replay_file(t), bars_table, metrics_table, seed=t.bars())
+    ingest.ingest_csv_file(t.replay_lines(), file_name or first_replay_file(t), bars_table, metrics_table, seed=t.bars())
     return bars_table.read() if bars_table.exists() else t.bars()
 
 
-def initial_load_from_poll(spark: SparkSession, folder: str) -> DataFrame:
-    """With no stored table, make the earliest poll's accepted batch the table."""
+def initial_load_from_poll(spark: SparkSession, folder: str, poll: str | None = None) -> DataFrame:
+    """With no stored table, make a poll's accepted batch the table."""
     t = Tables(spark, folder)
     bars_table, _ = _tables(spark, new_run_folder(spark, "initial_load_from_poll"))
-    ingest.initial_load(t.responses(), t.watchlist(), first_poll(t), bars_table)
+    ingest.initial_load(t.responses(), t.watchlist(), poll or first_poll(t), bars_table)
     if bars_table.exists():
         return bars_table.read()
     return spark.createDataFrame([], BARS_SCHEMA)

@@ -29,6 +29,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self._written: set[int] = set()
 
     def _fs_path(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -86,8 +87,23 @@ class SnapshotTable:
             raise FileExistsError(f"table {self.path} already exists")
         version = (all_versions[-1][0] + 1) if all_versions else 1
         df.write.mode("errorifexists").parquet(self.folder(version))
+        self._written.add(version)
         return version
 
+    def expire(self, keep: int = 1) -> list[int]:
+        """Delete committed snapshots older than the newest ``keep``; return their versions.
+
+        Unfinished snapshots don't count among the newest.  Only snapshots
+        that this object wrote are deleted; those of other runs stay.
+        """
+        if keep < 1:
+            raise ValueError("at least one snapshot must be kept")
+        expired = [version for version in self.versions()[:-keep] if version in self._written]
+        for version in expired:
+            fs, folder = self._fs_path(self.folder(version))
+            fs.delete(folder, True)
+        return expired
+
     def declare_key(self, columns: list[str]) -> None:
         """Record that ``columns`` identify a row; merges keep them unique."""
         fs, p = self._fs_path(f"{self.path}/{KEY_FILE}")

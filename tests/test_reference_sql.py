@@ -9,7 +9,7 @@ from barsmith import jobs
 from barsmith.sql import oracle_statements
 from tests.compare import assert_same_rows
 
-TABLES = ["bars", "responses", "watchlist", "replay_lines"]
+TABLES = ["bars", "responses", "watchlist", "replay_lines", "metrics_snapshots"]
 STATEMENTS = {name: sql for name, sql in oracle_statements().items() if hasattr(jobs, name)}
 
 
