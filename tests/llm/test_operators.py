@@ -210,6 +210,39 @@ def test_fingerprints_tell_edits_from_other_texts(spark, texts):
     assert found[found["n_chars"] > 1].groupby("fingerprint")["n_chars"].nunique().max() == 1
 
 
+def fingerprints(spark, texts):
+    rows = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("letters", syncmers.squeezed("text"))
+    return rows.withColumn("anchors", syncmers.anchors("letters")).withColumn("print", syncmers.or_whole("anchors", F.col("letters")))
+
+
+def alike(spark, a, b):
+    pair = fingerprints(spark, [a, b]).groupBy().agg(F.min_by("print", "i").alias("a"), F.max_by("print", "i").alias("b"))
+    return pair.select(syncmers.likeness("a", "b")).first()[0]
+
+
+def test_fingerprints_cover_whole_texts_in_order(spark):
+    pick = random.Random(8)
+    parts = [" ".join("".join(pick.choice("abcdefgh") for _ in range(6)) for _ in range(150)) for _ in range(8)]
+    text = " ".join(parts)
+    assert alike(spark, text, text) == 1
+    assert alike(spark, text, " ".join(reversed(parts))) < 0.2
+    changed = text[:4000] + "x" * 40 + text[4040:]
+    assert 0.95 < alike(spark, text, changed) < 1
+    assert 0.4 < alike(spark, text, " ".join(parts[:4])) < 0.6
+    swapped = " ".join([*parts[4:], *parts[:4]])
+    assert 0.3 < alike(spark, text, swapped) < 0.36
+    assert alike(spark, "word " * 900, "word " * 600) == pytest.approx(2 / 3, abs=0.02)
+
+
+def test_anchors_of_joined_texts(spark, texts):
+    found = syncmers.edited_fingerprints(documents(spark, texts), ranges=3).toPandas().set_index("edited_sha256")["edited_fingerprint"]
+    order = [t or "" for t in texts[-2:5:-1]]
+    edited = [t[: len(t) - len(t) // 3] + after[: len(t) // 3] for t, after in zip(order, order[1:])]
+    whole = fingerprints(spark, edited).select(syncmers.as_text("print")).toPandas().iloc[:, 0]
+    known = [(found[d], w) for t, w in zip(edited, whole) if (d := hashlib.sha256(t.encode()).hexdigest()) in found.index]
+    assert len(known) > 100 and all((a if isinstance(a, str) else a.iloc[0]) == w for a, w in known)
+
+
 def test_quality_on_held_out_rows(spark):
     texts = [f"{t or 'x'}" if i % 3 else "SPAM!! " * 30 + str(i) for i, t in enumerate(made_up_texts(300))]
     docs = documents(spark, texts, source="web", lang="en")
