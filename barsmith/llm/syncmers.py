@@ -29,7 +29,9 @@ def _let(body: str, **values: str) -> str:
 
 
 def squeezed(text: Column | str) -> Column:
-    return F.regexp_replace(text, r"\s+", "")
+    """A text's characters in lower case, each by itself: the two that depend on others or become two are replaced first."""
+    letters = F.regexp_replace(text, r"\s+", "")
+    return F.lower(F.replace(F.replace(letters, F.lit("Σ"), F.lit("σ")), F.lit("İ"), F.lit("i")))
 
 
 def anchors(letters: str) -> Column:
@@ -39,7 +41,7 @@ def anchors(letters: str) -> Column:
     run = ", ".join(f"get(grams, i + {n})" for n in (*range(0, GRAMS - 1, GRAM), GRAMS - 1))
     found = _let(
         f"transform(filter(sequence(0, size(grams) - {RUN}), i -> {ends}), i -> shiftleft(CAST(i AS bigint), 32) | shiftrightunsigned(xxhash64({run}), 32))",
-        chars=f"transform(split(`{letters}`, ''), c -> xxhash64(lower(c)))",
+        chars=f"split(`{letters}`, '')",
         grams="transform(chars, (c, i) -> xxhash64(c, get(chars, i + 1), get(chars, i + 2), get(chars, i + 3)))",
         least4=least.format("grams", 1),
         least16=least.format("least4", 4),
@@ -47,10 +49,10 @@ def anchors(letters: str) -> Column:
     return F.expr(f"IF(length(`{letters}`) < {RUN}, CAST(array() AS array<bigint>), {found})")
 
 
-def or_whole(found: Column | str, letters: Column) -> Column:
+def or_whole(found: str, letters: Column) -> Column:
     """Anchors of a text; one that has none, but isn't empty, is an anchor as a whole."""
-    whole = F.array(F.shiftrightunsigned(F.xxhash64(F.lower(letters)), 32))
-    return F.when((F.size(found) == 0) & (letters != ""), whole).otherwise(F.col(found) if isinstance(found, str) else found)
+    whole = F.array(F.shiftrightunsigned(F.xxhash64(letters), 32))
+    return F.when(F.size(found) == 0, F.when(letters != "", whole).otherwise(F.col(found))).otherwise(F.col(found))
 
 
 def as_text(fingerprint: str) -> Column:
@@ -91,13 +93,21 @@ def likeness(a: str, b: str) -> Column:
 
     The n-th occurrence of an anchor in one text answers to the n-th in the other.
     """
-    common = _let(
-        f"IF(ours = theirs, CAST(size(ours) AS bigint), {_in_order()})",
-        x=_numbered(f"`{a}`"),
-        y=_numbered(f"`{b}`"),
+    # What both start with matches in any case; most other texts then have nothing in common.
+    matched = _let(
+        f"IF(ours = theirs, size(ours), {_in_order()})",
+        x=_numbered("a"),
+        y=_numbered("b"),
         ours="array_intersect(x, y)",
         theirs="array_intersect(y, x)",
     )
+    hashes = f"transform({{}}, v -> v & {LOW})"
+    common = _let(
+        f"same + IF(arrays_overlap({hashes.format('a')}, {hashes.format('b')}), {matched}, 0L)",
+        same=f"coalesce(nullif(array_position(zip_with(`{a}`, `{b}`, (v, w) -> v <=> w), false), 0) - 1, size(`{a}`))",
+        a=f"slice(`{a}`, CAST(same + 1 AS int), size(`{a}`))",
+        b=f"slice(`{b}`, CAST(same + 1 AS int), size(`{b}`))",
+    )
     share = _let(f"IF(size(`{a}`) + size(`{b}`) = 0, 1D, common / CAST(size(`{a}`) + size(`{b}`) - common AS double))", common=common)
     return F.expr(share)
 

@@ -234,6 +234,15 @@ def test_fingerprints_cover_whole_texts_in_order(spark):
     assert alike(spark, "word " * 900, "word " * 600) == pytest.approx(2 / 3, abs=0.02)
 
 
+def test_short_texts_and_texts_without_spaces_have_anchors(spark):
+    pick = random.Random(3)
+    short = [" ".join("".join(pick.choice("abcdefgh") for _ in range(4)) for _ in range(n)) for n in (1, 4, 5, 5, 5, 5, 6, 7) for _ in range(9)]
+    found = [tuple(r[0]) for r in fingerprints(spark, [*short, "", " "]).orderBy("i").select("print").collect()]
+    assert all(found[:-2]) and len(set(found[:-2])) == len(set(short)) and found[-2:] == [(), ()]
+    text = "".join(chr(0x4E00 + pick.randrange(3000)) for _ in range(900))
+    assert alike(spark, text, f"{text[:100]}好{text[100:]}") > 0.9
+
+
 def test_anchors_of_joined_texts(spark, texts):
     found = syncmers.edited_fingerprints(documents(spark, texts), ranges=3).toPandas().set_index("edited_sha256")["edited_fingerprint"]
     order = [t or "" for t in texts[-2:5:-1]]
