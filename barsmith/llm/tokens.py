@@ -2,7 +2,8 @@
 
 For a tokenizer that drops white space, a text's ids are the ids of its
 words in turn.  Words repeat, so a worker keeps the ids of words it has seen
-(a bounded number) and only new ones reach the tokenizer.
+(a bounded number) and only new ones reach the tokenizer.  Texts that contain
+an added token, such as an end mark, go through the tokenizer whole.
 """
 
 from __future__ import annotations
@@ -20,14 +21,15 @@ _encoders: dict[str, WordEncoder] = {}
 
 
 class WordEncoder:
-    """Encodes with the ``tokenizers`` file at ``path``, without special tokens."""
+    """Encodes with the ``tokenizers`` file at ``path``, adding no special tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer, pre_tokenizers
 
         self.full = Tokenizer.from_file(path)
-        self.full.encode_special_tokens = True
+        self.full.encode_special_tokens = True  # lower-casing can make a word look like one
+        self.added = "|".join(re.escape(t.content) for t in self.full.get_added_tokens_decoder().values())
         # Lower-case letters only: already normal, and one piece for the merges.  Both share one model in memory.
         self.plain = Tokenizer(self.full.model)
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
@@ -55,12 +57,22 @@ class WordEncoder:
         self.used += len(ids)
         self.known.update(zip(words, range(first, size)))
 
+    def _whole(self, texts: list[str]) -> list[list[int]]:
+        self.full.encode_special_tokens = False
+        try:
+            return [self.full.encode(t, add_special_tokens=False).ids for t in texts]
+        finally:
+            self.full.encode_special_tokens = True
+
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids in one array, and the bounds of each text in it.
 
         ``end_id`` follows each text.  NULL counts as empty.
         """
-        texts = pc.ascii_lower(pc.fill_null(texts, ""))
+        texts = pc.fill_null(texts, "")
+        with_added = pc.match_substring_regex(texts, self.added) if self.added else pa.array([False] * len(texts))
+        whole = self._whole(texts.filter(with_added).to_pylist())
+        texts = pc.ascii_lower(pc.if_else(with_added, "", texts) if whole else texts)
         # A comma or full stop after a letter starts a new piece anyway; apart, words repeat more often.
         words = pc.ascii_split_whitespace(pc.replace_substring_regex(texts, r"(\p{L})([.,])", r"\1 \2"))
         bounds, flat = words.offsets.to_numpy().astype(np.int64), words.flatten().dictionary_encode()
@@ -77,6 +89,12 @@ class WordEncoder:
         before = np.concatenate(([0], np.cumsum(counts)))
         bounds = before[bounds - bounds[0]]  # in ids without end marks
         ids = self.ids[np.arange(before[-1]) + np.repeat(self.starts[places] - before[:-1], counts)]
+        if whole:
+            rows, sizes = np.flatnonzero(with_added), np.array([len(x) for x in whole])
+            ids = np.insert(ids, np.repeat(bounds[rows], sizes), np.concatenate(whole).astype(np.uint32))
+            more = np.zeros(len(bounds), np.int64)
+            more[rows + 1] = sizes
+            bounds = bounds + np.cumsum(more)
         return np.insert(ids, bounds[1:], np.uint32(end_id)), bounds + np.arange(len(bounds))
 
 

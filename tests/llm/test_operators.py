@@ -63,6 +63,8 @@ def test_archives_round_trip(spark, texts):
 
 
 def test_token_files_round_trip(spark, texts):
+    # Made up for the test: texts that spell the tokenizer's own marks.
+    texts = [*texts, "End of it <|endoftext|> next", "<|startoftext|><|endoftext|>", "<|ENDOFTEXT|> only looks like one", "last"]
     docs = documents(spark, texts)
     shards = token_files.write_token_files(docs, new_run_folder(spark, "tokens"))
     read = token_files.read_token_files(spark, shards, "doc_id", docs.schema["doc_id"].dataType).toPandas().sort_values("start")
