@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.llm import cotraining, decontamination, languages, packing, repeats, simhash, syncmers, token_files, toxicity, warc
+from barsmith.llm import alignment, cotraining, decontamination, languages, packing, repeats, shards, simhash, syncmers, token_files, toxicity, warc
 from barsmith.session import new_run_folder
 
 TOXIC_FROM = 0.7
@@ -104,3 +104,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = cotraining.fit_quality(docs.where(~held_out), table(spark, folder, "labels"))
     scored = docs.select("doc_id", held_out.alias("held_out"), cotraining.quality(docs, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 24 shards of near-equal bytes, split by language, source and length."""
+    docs = table(spark, folder, "documents")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8
+    plan = docs.select("doc_id", "lang", "source", "n_chars", size.alias("size"), F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    placed = shards.shard_documents(plan, F.col("size"), ["lang", "source", "n_chars"], shards=24)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def aligned_tokenizers(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a piece tokenizer correspond in each document."""
+    return alignment.align_tokenizers(table(spark, folder, "documents"))
