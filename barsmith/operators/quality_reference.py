@@ -30,14 +30,15 @@ shapes AS (
            count(*) FILTER (WHERE v <> '' AND NOT (regexp_full_match(v, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,6})?')
                                                    AND TRY_CAST(v AS TIMESTAMP) IS NOT NULL)) AS not_ts,
            count(*) FILTER (WHERE v <> '' AND regexp_full_match(v, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?')
-                                 AND TRY_CAST(v AS DOUBLE) < 0) AS neg
+                                 AND TRY_CAST(v AS DOUBLE) < 0) AS neg,
+           count(*) FILTER (WHERE v <> '') AS n_values
     FROM cells GROUP BY file_name, k
 ),
 columns AS (
     SELECT p.file_name, q.k, q.col, q.expected,
            list_position(p.header, q.col) IS NOT NULL AS present,
            coalesce(s.not_int, 0) AS not_int, coalesce(s.not_num, 0) AS not_num, coalesce(s.not_date, 0) AS not_date,
-           coalesce(s.not_ts, 0) AS not_ts, coalesce(s.neg, 0) AS neg
+           coalesce(s.not_ts, 0) AS not_ts, coalesce(s.neg, 0) AS neg, coalesce(s.n_values, 0) AS n_values
     FROM headers p CROSS JOIN required q LEFT JOIN shapes s ON s.file_name = p.file_name AND s.k = q.k
 ),
 typed_columns AS (
@@ -48,7 +49,7 @@ typed_columns AS (
 ),
 checks AS (
     SELECT *,
-           present AND expected IS NOT NULL
+           present AND expected IS NOT NULL AND n_values > 0
                AND NOT (found = expected OR (expected = 'double' AND found = 'bigint')) AS type_fails,
            present AND k BETWEEN 3 AND 7 AND not_num = 0 AND neg > 0 AS negative
     FROM typed_columns

@@ -56,9 +56,9 @@ def scan_responses(responses: DataFrame, watchlist: DataFrame) -> DataFrame:
     )
 
 
-# One parse of the body, as the only element of an array: text after the object,
-# or a second object, then spoils the array or adds to it.
-_DOCUMENT = f"array<struct<`{SERIES_MEMBER}`: map<string, string>>>"
+# One parse of the body, as the first of two elements of an array.  The second has
+# the body's hash, so text after the object spoils the array or changes its end.
+_DOCUMENT = f"array<struct<`{SERIES_MEMBER}`: map<string, string>, closing: string>>"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
@@ -77,9 +77,9 @@ def classify_responses(responses: DataFrame) -> DataFrame:
     """
     status = F.col("status")
     body = F.col("body")
-    doc = F.from_json(F.concat(F.lit("["), body, F.lit("]")), _DOCUMENT, _STRICT)
-    ends = F.rtrim(F.translate(body, "\r\n\t", "   ")).endswith("}")
-    is_object = ends & (F.size("_doc") == 1) & F.get("_doc", F.lit(0)).isNotNull()
+    closing = F.xxhash64(body).cast("string")
+    doc = F.from_json(F.concat(F.lit("["), body, F.lit(',{"closing":"'), closing, F.lit('"}]')), _DOCUMENT, _STRICT)
+    is_object = (F.size("_doc") == 2) & F.get("_doc", F.lit(0)).isNotNull() & (F.get("_doc", F.lit(1))["closing"] == closing)
     entries = F.map_entries(F.get("_doc", F.lit(0))[SERIES_MEMBER])
     cls = (
         F.when(status.isNotNull() & ((status < 200) | (status > 299)), F.lit(HTTP_ERROR))

@@ -31,9 +31,14 @@ def test_reordered_header_bom_cr_and_odd_tickers(spark):
     assert rows[("b.csv", 2)].curr_timestamp == dt.datetime(2025, 2, 1, 0, 0, 0, 123456)
     assert rows[("b.csv", 3)].ticker == "0700"
     verdicts = {r.file_name: (r.data_rows, r.errors, r.verdict) for r in Q.csv_file_verdicts(lines_df(spark, files)).collect()}
-    # A header-only file is empty whatever its errors; its Date and stamp
-    # columns hold no value, which the type rule reads as bigint.
-    assert verdicts == {"a.csv": (2, 0, "accepted"), "b.csv": (2, 0, "accepted"), "c.csv": (0, 2, "empty")}
+    assert verdicts == {"a.csv": (2, 0, "accepted"), "b.csv": (2, 0, "accepted"), "c.csv": (0, 0, "empty")}
+
+
+def test_a_column_without_values_fits_every_type(spark):
+    # Made-up files: a header alone, and a Date column whose only field is empty.
+    lines = lines_df(spark, {"header.csv": [HEADER], "empty.csv": [HEADER, ROW1.replace("2025-01-07", "")]})
+    assert Q.check_column_types(lines).count() == 0
+    assert [tuple(r) for r in Q.validate_batch(lines).collect()] == [("empty.csv", 1, "Data contains missing values.")]
 
 
 def test_rule_messages_in_order(spark):

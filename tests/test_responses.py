@@ -39,6 +39,10 @@ def test_classes(spark):
         resp(16, json.dumps({"Time Series (Daily)": '{"2025-01-07": {"4. close": "1"}}'})),
         resp(17, f" {GOOD}\n"),
         resp(18, f"{GOOD},{GOOD}"),
+        resp(19, f"{GOOD}]{{}}"),
+        resp(20, f'{GOOD},{{"closing":""}}]{{}}'),
+        resp(21, f"{GOOD},"),
+        resp(22, ""),
     ]
     got = {r.response_id: (r["class"], r.n_dates) for r in R.classify_with_counts(responses_df(spark, rows)).collect()}
     assert got == {
@@ -46,6 +50,7 @@ def test_classes(spark):
         6: ("bad_json", 0), 7: ("no_series", 0), 8: ("no_series", 0), 9: ("bad_json", 0),
         10: ("bad_json", 0), 11: ("http_error", 0), 12: ("no_series", 0),
         13: ("bad_json", 0), 14: ("bad_json", 0), 15: ("bad_json", 0), 16: ("no_series", 0), 17: ("ok", 2), 18: ("bad_json", 0),
+        19: ("bad_json", 0), 20: ("bad_json", 0), 21: ("bad_json", 0), 22: ("bad_json", 0),
     }
 
 
