@@ -158,21 +158,21 @@ UPDATE = "update"
 UNCHANGED = "unchanged"
 
 
-def fold_polls(stored: DataFrame, accepted: DataFrame) -> DataFrame:
+def fold_polls(stored: DataFrame, accepted: DataFrame, order: tuple[str, ...] = ("batch_ts",)) -> DataFrame:
     """Every key's history of steps when accepted polls apply in stamp order.
 
     ``accepted`` has ``batch_ts`` plus the stored columns.  The result has one
     row per stored row and per batch row: ``_stored`` marks the stored row,
     ``action`` is insert, update or unchanged for batch rows, ``old_*`` hold the
     values just before the step, ``stamp`` the key's stamp just after it and
-    ``is_last`` marks the key's final state.
+    ``is_last`` marks the key's final state.  Batches apply in ascending ``order``,
+    columns of ``accepted`` that may go beyond the stamp; NULL comes first.
     """
-    base = stored.select(
-        *BAR_COLUMNS, F.lit(None).cast("timestamp_ntz").alias("batch_ts"), F.lit(True).alias("_stored")
-    )
-    steps = accepted.select(*BAR_COLUMNS, "batch_ts", F.lit(False).alias("_stored"))
+    absent = [F.lit(None).cast(accepted.schema[c].dataType).alias(c) for c in order]
+    base = stored.select(*BAR_COLUMNS, *absent, F.lit(True).alias("_stored"))
+    steps = accepted.select(*BAR_COLUMNS, *order, F.lit(False).alias("_stored"))
     both = base.unionByName(steps)
-    w = Window.partitionBy(*KEY).orderBy(F.col("_stored").desc(), F.col("batch_ts").asc())
+    w = Window.partitionBy(*KEY).orderBy(F.col("_stored").desc(), *[F.col(c).asc() for c in order])
     prev = {c: F.lag(c).over(w) for c in VALUES}
     has_prev = F.lag("_stored").over(w).isNotNull()
     differs = F.coalesce(reduce(lambda a, b: a | b, [F.col(c) != prev[c] for c in VALUES]), F.lit(False))

@@ -38,6 +38,7 @@ from barsmith.operators.polls import (
 )
 from barsmith.operators.quality import accepted_csv_batch
 from barsmith.schema import BAR_COLUMNS, BARS_SCHEMA, KEY, METRIC_COLUMNS
+from barsmith.session import materialize
 from barsmith.sources.snapshots import SnapshotTable
 
 log = logging.getLogger("barsmith.ingest")
@@ -207,7 +208,7 @@ def catch_up(
         merged = final_bars(fold_polls(stored, accepted_batches(collapsed, verdicts)))
         bars_table.write(merged)
         rebuild_metrics(bars_table.read(), metrics_table)
-        return verdicts.select("batch_ts", "bars", "verdict", "errors")
+        return materialize(verdicts.select("batch_ts", "bars", "verdict", "errors"), "verdicts")
     finally:
         collapsed.unpersist()
 

@@ -31,11 +31,17 @@ def read_replay_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
-    """Distinct (file_name, line_no) with trailing carriage returns and a
-    leading byte-order mark on the header removed."""
+    """Distinct (file_name, line_no) with the line's ``fields``.
+
+    Lines that come with ``fields`` were split before, by rules of their own.
+    Others lose trailing carriage returns and a byte-order mark before the
+    header, and are split on commas.
+    """
+    if "fields" in lines.columns:
+        return lines.select("file_name", "line_no", "fields")
     text = F.regexp_replace("line", r"\r+$", "")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^" + BYTE_ORDER_MARK, "")).otherwise(text)
-    return lines.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", text.alias("line"))
+    return lines.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", split_fields(text).alias("fields"))
 
 
 def split_fields(line: Column | str) -> Column:
@@ -46,7 +52,7 @@ def split_fields(line: Column | str) -> Column:
 def headers(clean: DataFrame) -> DataFrame:
     """One row per file: ``header`` (array of names) and the position of each
     required column (0 when absent)."""
-    h = clean.where(F.col("line_no") == 1).select("file_name", split_fields("line").alias("header"))
+    h = clean.where(F.col("line_no") == 1).select("file_name", F.col("fields").alias("header"))
     return h.select(
         "file_name",
         "header",
@@ -68,13 +74,11 @@ def data_lines(clean: DataFrame) -> DataFrame:
     """
     h = headers(clean)
     lines = clean.where(F.col("line_no") > 1).join(h, "file_name", "inner")
-    fields = split_fields("line")
-    lines = lines.withColumn("_fields", fields)
     width = F.size("header")
     missing = F.size(
         F.filter(
             F.sequence(F.lit(1), F.greatest(width, F.lit(1))),
-            lambda i: (i <= width) & (F.coalesce(F.try_element_at(F.col("_fields"), i), F.lit("")) == ""),
+            lambda i: (i <= width) & (F.coalesce(F.try_element_at(F.col("fields"), i), F.lit("")) == ""),
         )
     )
     has_all = F.least(*[F.col(f"_at_{c}") for c in REQUIRED_COLUMNS]) > 0
@@ -85,7 +89,7 @@ def data_lines(clean: DataFrame) -> DataFrame:
         missing.cast("bigint").alias("missing"),
         *[F.col(f"_at_{c}").alias(f"_at_{c}") for c in REQUIRED_COLUMNS],
         *[
-            F.when(F.col(f"_at_{c}") > 0, F.try_element_at(F.col("_fields"), F.col(f"_at_{c}"))).alias(raw(c))
+            F.when(F.col(f"_at_{c}") > 0, F.try_element_at(F.col("fields"), F.col(f"_at_{c}"))).alias(raw(c))
             for c in REQUIRED_COLUMNS
         ],
     )

@@ -31,13 +31,14 @@ class SnapshotTable:
         self.schema = schema
         self._written: set[int] = set()
 
-    def _fs_path(self, path: str):
+    def file_system(self, path: str):
+        """Hadoop's file system for ``path``, and the path as it takes it."""
         jvm = self.spark.sparkContext._jvm
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def _all_versions(self) -> list[tuple[int, bool]]:
-        fs, root = self._fs_path(self.path)
+        fs, root = self.file_system(self.path)
         if not fs.exists(root):
             return []
         out = []
@@ -48,7 +49,7 @@ class SnapshotTable:
                     n = int(name[len(PREFIX):])
                 except ValueError:
                     continue
-                _, success = self._fs_path(f"{self.path}/{name}/_SUCCESS")
+                _, success = self.file_system(f"{self.path}/{name}/_SUCCESS")
                 out.append((n, fs.exists(success)))
         return sorted(out)
 
@@ -100,13 +101,13 @@ class SnapshotTable:
             raise ValueError("at least one snapshot must be kept")
         expired = [version for version in self.versions()[:-keep] if version in self._written]
         for version in expired:
-            fs, folder = self._fs_path(self.folder(version))
+            fs, folder = self.file_system(self.folder(version))
             fs.delete(folder, True)
         return expired
 
     def declare_key(self, columns: list[str]) -> None:
         """Record that ``columns`` identify a row; merges keep them unique."""
-        fs, p = self._fs_path(f"{self.path}/{KEY_FILE}")
+        fs, p = self.file_system(f"{self.path}/{KEY_FILE}")
         out = fs.create(p, True)
         try:
             out.write(bytearray(json.dumps({"key": list(columns)}).encode("utf-8")))
@@ -115,7 +116,7 @@ class SnapshotTable:
 
     def key(self) -> list[str] | None:
         """The declared key columns, if any."""
-        fs, p = self._fs_path(f"{self.path}/{KEY_FILE}")
+        fs, p = self.file_system(f"{self.path}/{KEY_FILE}")
         if not fs.exists(p):
             return None
         stream = fs.open(p)
