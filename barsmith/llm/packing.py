@@ -112,7 +112,7 @@ class _Pool:
         self.tokens = sum(len(d[2]) for d in self.waiting)
 
 
-def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 1, tokenizer: str | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", capacity: int = 2048, end_id: int = 1, tokenizer: str | None = None, keep_words: bool = True) -> DataFrame:
     """Pieces of documents in sequences of at most ``capacity`` tokens.
 
     Each document is its ids followed by ``end_id``; NULL texts count as
@@ -121,7 +121,8 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", cap
     sequence's pieces follow each other from offset 0.  Rows with equal or
     NULL keys are packed as documents of their own; an empty table gives no
     sequence.  Packing takes place where the documents are read, without a
-    shuffle, and keeps one pool in memory, whatever the input's size.
+    shuffle, and keeps one pool in memory, whatever the input's size.  Workers
+    also keep encoded words for their next task, unless ``keep_words`` is false.
     """
     path = tokenizer or default_tokenizer()
     kind = docs.schema[key].dataType.simpleString()
@@ -138,7 +139,7 @@ def pack_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", cap
             return pa.record_batch([pa.array(c, t or key_type) for c, t in zip(zip(*rows), types)], names=names)
 
         key_type = None
-        for keys, ids, bounds in encoded_batches(batches, path, end_id, key, text):
+        for keys, ids, bounds in encoded_batches(batches, path, end_id, key, text, keep_words=keep_words):
             key_type, rows = keys.type, []
             for k, a, b in zip(keys.to_pylist(), bounds[:-1].tolist(), bounds[1:].tolist()):
                 pool.add(k, ids[a:b])

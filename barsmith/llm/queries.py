@@ -74,8 +74,7 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What removing strings of 400 bytes that occur more than once leaves of every document."""
-    marked = repeats.with_repeats(table(spark, folder, "documents").select("doc_id", "text"))
-    return marked.select("doc_id", repeats.removal_digest("text", "repeats").alias("removal")).select("doc_id", "removal.*")
+    return repeats.removals(table(spark, folder, "documents"))
 
 
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:

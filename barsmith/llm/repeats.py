@@ -104,15 +104,6 @@ def packed(text: Column) -> Column:
     return compressed(text)
 
 
-def unpacked(text: Column) -> Column:
-    @F.pandas_udf("string")
-    def restored(texts: pd.Series) -> pd.Series:
-        unpack = zstandard.ZstdDecompressor().decompress
-        return pd.Series([t if t is None else unpack(t).decode("utf-8", "surrogatepass") for t in texts], dtype=object)
-
-    return restored(text)
-
-
 def _anchors(rows: DataFrame, length: int) -> DataFrame:
     """``(doc, place, piece, around)`` for all anchors of ``rows`` (doc, text)."""
 
@@ -182,22 +173,32 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
     reach = length - piece
     several = kinds.groupBy("piece").agg(F.count("*").alias("kinds")).where("kinds > 1")
     several = several.select("piece", F.ceil(F.col("kinds") / GROUP_ROWS).cast("int").alias("parts"))
+    fields = ["place", "piece", "around", "parts", "once"]
     wanted = kinds.join(several, "piece").select("piece", "around", "parts", (F.col("n") == 1).alias("once"), "doc", "place")
-    wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct("place", "piece", "around", "parts", "once")).alias("wanted"))
-
-    @F.pandas_udf("array<struct<piece:long,around:long,parts:int,once:boolean,before:binary,after:binary>>")
-    def surroundings(text: pd.Series, wanted: pd.Series) -> pd.Series:
-        found, unpack = [], zstandard.ZstdDecompressor().decompress
-        for t, places in zip(text, wanted):
-            t = unpack(t)
-            found.append([
-                {**{k: w[k] for k in ("piece", "around", "parts", "once")}, "before": t[max(0, w["place"] - reach) : w["place"]][::-1], "after": t[w["place"] + piece : w["place"] + length]}
-                for w in places
-            ])
-        return pd.Series(found)
+    wanted = wanted.groupBy("doc").agg(F.collect_set(F.struct(*fields)).alias("wanted"))
+
+    def surroundings(batches):
+        """A row per place wanted, a few thousand at a time."""
+        unpack = zstandard.ZstdDecompressor().decompress
+        for batch in batches:
+            rows = []
+            for text, places in zip(batch.column("text"), batch.column("wanted")):
+                text = unpack(text.as_py())
+                for w in places.as_py():
+                    at = w["place"]
+                    rows.append((*map(w.get, fields), text[max(0, at - reach) : at][::-1], text[at + piece : at + length]))
+                    if len(rows) >= 4000:
+                        yield table(rows)
+                        rows = []
+            if rows:
+                yield table(rows)
+
+    def table(rows):
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.int32(), pa.bool_(), pa.binary(), pa.binary()]
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=[*fields, "before", "after"])
 
     long_texts = texts.where(F.octet_length("text") >= length).select("doc", packed(F.col("text")).alias("text"))
-    cut = long_texts.join(wanted, "doc").select(F.explode(surroundings("text", "wanted")).alias("s")).select("s.*")
+    cut = long_texts.join(wanted, "doc").select("text", "wanted").mapInArrow(surroundings, "place long, piece long, around long, parts int, once boolean, before binary, after binary")
     part = F.expr("pmod(around, parts)")
     pairs = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     pairs = pairs.withColumn("low", F.least(part, "other")).withColumn("high", F.greatest(part, "other"))
@@ -228,15 +229,8 @@ def _partial_matches(texts: DataFrame, kinds: DataFrame, length: int) -> DataFra
     return matches.groupBy("around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
 
 
-def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, into: str = "repeats") -> DataFrame:
-    """``docs`` with the spans that strings of ``length`` bytes cover which start more than once.
-
-    The column ``into`` (replaced if present) has structs of ``low`` and
-    ``high`` in UTF-8 bytes, sorted but overlapping, or NULL; :func:`merged`
-    gives the maximal runs.  Repeats within one document count, overlapping
-    ones too.  NULL and short texts have none, and neither the key nor the
-    text needs to be unique.
-    """
+def _with_spans(docs: DataFrame, key: str, text: str, length: int) -> tuple[DataFrame, Column, Column]:
+    """``docs`` without the text, and its packed text and spans as columns of the same rows."""
     doc = F.xxhash64(key, text)
     texts = docs.select(doc.alias("doc"), F.col(text).alias("text"))
     anchors = materialize(_anchors(texts.where(F.octet_length("text") >= length), length), "anchors")
@@ -250,9 +244,68 @@ def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", lengt
     spans = anchors.select("around", "doc", "place").join(matches, "around").selectExpr("doc AS spans_of", f"struct(greatest(place - left, 0) AS low, place + {piece} + right AS high) AS span")
     spans = spans.groupBy("spans_of").agg(F.sort_array(F.collect_set("span")).alias("spans"))
     named = "_".join(["doc", *docs.columns])
-    moved = docs.select(*[packed(docs[c]).alias(c) if c == text else docs[c] for c in docs.columns if c != into], doc.alias(named))
-    kept = [unpacked(moved[c]).alias(c) if c == text else moved[c] for c in moved.columns if c != named]
-    return moved.join(spans, moved[named] == spans.spans_of, "left").select(*kept, spans.spans.alias(into))
+    moved = docs.select(*[packed(docs[c]).alias(c) if c == text else docs[c] for c in docs.columns], doc.alias(named))
+    return moved.join(spans, moved[named] == spans.spans_of, "left").drop(named, "spans_of"), moved[text], spans.spans
+
+
+# Each of the following unpacks a text and works on it in one function: a task needs one Python worker then, not two.
+
+
+def with_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400, into: str = "repeats") -> DataFrame:
+    """``docs`` with the spans that strings of ``length`` bytes cover which start more than once.
+
+    The column ``into`` (replaced if present) has structs of ``low`` and
+    ``high`` in UTF-8 bytes, sorted but overlapping, or NULL; :func:`merged`
+    gives the maximal runs.  Repeats within one document count, overlapping
+    ones too.  NULL and short texts have none, and neither the key nor the
+    text needs to be unique.
+    """
+
+    @F.pandas_udf("string")
+    def restored(texts: pd.Series) -> pd.Series:
+        return pd.Series([t if t is None else t.decode("utf-8", "surrogatepass") for t in _unpacked(texts)], dtype=object)
+
+    rows, data, spans = _with_spans(docs.drop(into), key, text, length)
+    return rows.select(*[restored(data).alias(c) if c == text else docs[c] for c in docs.columns if c != into], spans.alias(into))
+
+
+def without_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+    """``docs`` whose texts lose every string of ``length`` bytes that starts more than once in the table.
+
+    A character that a cut goes through is dropped as a whole; NULL stays.
+    """
+
+    @F.pandas_udf("string")
+    def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
+        return pd.Series([_kept_text(t, r) for t, r in zip(_unpacked(texts), spans)], dtype=object)
+
+    rows, data, spans = _with_spans(docs, key, text, length)
+    return rows.select(*[cleaned(data, spans).alias(c) if c == text else docs[c] for c in docs.columns])
+
+
+def removals(docs: DataFrame, key: str = "doc_id", text: str = "text", length: int = 400) -> DataFrame:
+    """Per row, ``key`` and what :func:`without_repeats` does to its text, to the byte.
+
+    ``n_bytes`` before, ``n_removed`` bytes in ``n_spans`` runs, and
+    ``kept_sha256``, the digest of the bytes that stay.  NULL counts as empty.
+    """
+
+    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+    def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
+        rows = []
+        for data, r in zip(_unpacked(texts), spans):
+            data = data or b""
+            runs = merged(r, len(data))
+            rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(data, runs)).hexdigest()))
+        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
+
+    rows, data, spans = _with_spans(docs.select(key, text), key, text, length)
+    return rows.select(docs[key], digest(data, spans).alias("removal")).select(key, "removal.*")
+
+
+def _unpacked(texts: pd.Series):
+    unpack = zstandard.ZstdDecompressor().decompress
+    return (t if t is None else unpack(t) for t in texts)
 
 
 def merged(spans, n: int) -> list[tuple[int, int]]:
@@ -275,26 +328,17 @@ def without(data: bytes, runs: list[tuple[int, int]]) -> bytes:
     return b"".join([*kept, data[at:]])
 
 
+def _kept_text(data: bytes | None, spans) -> str | None:
+    if data is None:
+        return None
+    return data.decode("utf-8", "surrogatepass") if spans is None else without(data, merged(spans, len(data))).decode("utf-8", "ignore")
+
+
 def text_without_repeats(text: str, repeats: str) -> Column:
-    """Texts without their repeated spans; a character that a span cuts goes as a whole, NULL stays."""
+    """Texts without the spans found by :func:`with_repeats`; a character that a span cuts goes as a whole, NULL stays."""
 
     @F.pandas_udf("string")
     def cleaned(texts: pd.Series, spans: pd.Series) -> pd.Series:
-        pairs = ((t, r, _bytes(t)) for t, r in zip(texts, spans))
-        return pd.Series([t if t is None or r is None else without(d, merged(r, len(d))).decode("utf-8", "ignore") for t, r, d in pairs], dtype=object)
+        return pd.Series([_kept_text(t if t is None else _bytes(t), r) for t, r in zip(texts, spans)], dtype=object)
 
     return cleaned(text, repeats)
-
-
-def removal_digest(text: str, repeats: str) -> Column:
-    """Sizes of a removal, and the SHA-256 of the bytes that stay."""
-
-    @F.pandas_udf("n_bytes long, n_removed long, n_spans long, kept_sha256 string")
-    def digest(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
-        rows = []
-        for data, r in zip(map(_bytes, texts), spans):
-            runs = merged(r, len(data))
-            rows.append((len(data), sum(b - a for a, b in runs), len(runs), hashlib.sha256(without(data, runs)).hexdigest()))
-        return pd.DataFrame(rows, columns=["n_bytes", "n_removed", "n_spans", "kept_sha256"])
-
-    return digest(text, repeats)

@@ -1,4 +1,4 @@
-"""Sorting of byte strings with long common prefixes: shallow by words, deep by blind tries."""
+"""Sorting of byte strings with long common prefixes: shallow by multikey quicksort, deep by blind tries."""
 
 from __future__ import annotations
 
@@ -73,14 +73,41 @@ def shared_lengths(rows: np.ndarray, lengths: np.ndarray, a: np.ndarray, b: np.n
     return np.minimum(found, np.minimum(lengths[a], lengths[b]))
 
 
+def multikey_quicksort(words: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """Order by group, and within a group by rows of ``words``.
+
+    A part is split in three by one word of its middle row: rows below, equal
+    and above.  Equal rows go on with their next word.  All parts are split at
+    the same time.
+    """
+    order = np.argsort(groups, kind="stable")
+    edges = np.concatenate(([0], np.flatnonzero(np.diff(groups[order])) + 1, [len(order)]))
+    low, high, depth = edges[:-1], edges[1:], np.zeros(len(edges) - 1, np.int64)
+    while True:
+        unsorted = (high - low > 1) & (depth < words.shape[1])
+        low, high, depth = low[unsorted], high[unsorted], depth[unsorted]
+        if not len(low):
+            return order
+        sizes = high - low
+        part = np.repeat(np.arange(len(low)), sizes)
+        places = np.arange(len(part)) + (low - np.cumsum(sizes) + sizes)[part]
+        rows = order[places]
+        word, pivot = words[rows, depth[part]], words[order[(low + high) // 2], depth][part]
+        side = 3 * part + (word >= pivot) + (word > pivot)
+        order[places] = rows[np.argsort(side, kind="stable")]
+        counts = np.bincount(side, minlength=3 * len(low)).reshape(-1, 3)
+        high = low[:, None] + np.cumsum(counts, axis=1)
+        low, high, depth = (high - counts).ravel(), high.ravel(), (depth[:, None] + [0, 1, 0]).ravel()
+
+
 def deep_shallow_order(strings: list[bytes], rows: np.ndarray, lengths: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Order by group and string, and each string's common prefix with the one before it (-1 across groups).
 
-    The first bytes are compared a machine word at a time; only strings that
-    agree in all of them go into a blind trie.
+    The first bytes are sorted by multikey quicksort, a machine word at a time;
+    only strings that agree in all of them go into a blind trie.
     """
     words = np.ascontiguousarray(rows[:, :SHALLOW_BYTES]).view(">u8").astype(np.uint64)
-    order = np.lexsort((*words.T[::-1], groups))
+    order = multikey_quicksort(words, groups)
     if len(order) < 2:
         return order, np.full(len(order), -1)
     same_group = groups[order[1:]] == groups[order[:-1]]

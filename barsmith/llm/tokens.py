@@ -111,11 +111,19 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
-def encoded_batches(batches, path: str, end_id: int, key: str, text: str, rows: int = 500):
-    """``(keys, ids, bounds)`` for slices of Arrow record batches, ``rows`` texts at a time."""
+def encoded_batches(batches, path: str, end_id: int, key: str, text: str, rows: int = 500, keep_words: bool = True):
+    """``(keys, ids, bounds)`` for slices of Arrow record batches, ``rows`` texts at a time.
+
+    With ``keep_words``, the worker's next task finds the words of this one encoded;
+    otherwise the encoder's memory is free for other work.
+    """
     encoder = word_encoder(path)
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            part = batch.slice(at, rows)
-            ids, bounds = encoder.encode(part.column(text), end_id)
-            yield part.column(key), ids, bounds
+    try:
+        for batch in batches:
+            for at in range(0, batch.num_rows, rows):
+                part = batch.slice(at, rows)
+                ids, bounds = encoder.encode(part.column(text), end_id)
+                yield part.column(key), ids, bounds
+    finally:
+        if not keep_words:
+            _encoders.clear()

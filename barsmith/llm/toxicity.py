@@ -32,6 +32,7 @@ LOOK_ALIKES = {
 # Digits and signs written for letters; i, l and 1 are one class.
 SUBSTITUTES = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "$": "s", "l": "i"}
 STEM_LETTERS = range(4, 9)
+EVIDENCE = 13.0  # of three toxic documents and no clean one, where one in ten is toxic
 
 
 class _Fold(dict):
@@ -57,12 +58,17 @@ def _entries(text: str) -> set[str]:
     """Possible lexicon entries of a folded text: whole words and their beginnings."""
     found = set()
     for word in set(text.split()):
-        if len(word) >= STEM_LETTERS[0]:
-            found.add(f" {word} ")
-            found.update(f" {word[:n]}" for n in STEM_LETTERS if n <= len(word))
+        found.add(f" {word} ")
+        found.update(f" {word[:n]}" for n in STEM_LETTERS if n <= len(word))
     return found
 
 
+def evidence(toxic: int, clean: int, share: float) -> float:
+    """Likelihood ratio (G) of an entry's ``toxic`` and ``clean`` documents against the overall share of toxic ones."""
+    wanted = ((toxic, (toxic + clean) * share), (clean, (toxic + clean) * (1 - share)))
+    return 2 * sum(n * np.log(n / usual) for n, usual in wanted if n)
+
+
 @dataclass
 class ToxicityModel:
     weights: dict[str, float] = field(default_factory=dict)
@@ -115,21 +121,23 @@ def labelled_rows(docs: DataFrame, labels: DataFrame, key: str, text: str, label
     """``(text, <label>)`` of at most ``limit`` labelled documents, each text once.
 
     Labels are picked by a hash of their key, so the choice doesn't depend on
-    their order; the picked keys are few enough to send to every task.
+    their order; the picked keys are few enough to send to every task.  Of
+    different labels for one key or text, the highest counts.
     """
-    picked = labels.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("picked_key")).agg(F.max(label).cast("int").alias("picked_label"))
+    present = labels.join(docs.select(key), key, "left_semi")
+    picked = present.where(F.col(label).isNotNull() & F.col(key).isNotNull()).groupBy(F.col(key).alias("picked_key")).agg(F.max(label).cast("int").alias("picked_label"))
     picked = picked.orderBy(F.xxhash64("picked_key"), "picked_key").limit(limit)
     rows = docs.select(F.col(key).alias("picked_key"), F.col(text).alias("text")).where("text IS NOT NULL")
-    rows = rows.join(F.broadcast(picked), "picked_key").select("text", F.col("picked_label").alias(label))
-    return rows.dropDuplicates(["text"])
+    return rows.join(F.broadcast(picked), "picked_key").groupBy("text").agg(F.max("picked_label").alias(label))
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", training_rows: int = 20_000) -> ToxicityModel:
     """Learn entries, exceptions and the score's scale from labelled documents.
 
     At most ``training_rows`` labelled documents are read for it (a bound on
-    training time and on what the driver gathers).  An entry must occur in one
-    percent of the toxic ones, and far more often there than in clean ones.
+    training time and on what the driver gathers).  Any word can become an
+    entry, however short or rare, if it occurs far more often in toxic documents than in
+    clean ones, and in so many that chance doesn't explain it.
     Without toxic or without clean examples the lexicon is empty and every
     score is low.
     """
@@ -138,7 +146,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
     bad, clean = totals.get(1, 0), totals.get(0, 0)
     if not bad or not clean:
         return ToxicityModel()
-    support = max(3, bad // 100)
+    share = bad / (bad + clean)
+    support = max(3, int(np.ceil(EVIDENCE / 2 / -np.log(share))))  # fewer documents can't be evidence enough
     frequent = _counted(rows.where("toxic = 1"), lambda t: _entries(folded(t)), "string").where(F.col("n") >= support)
     hits = {item: n for item, _, n in frequent.collect()}  # at most the rows' words over their support
     known = ahocorasick.Automaton()
@@ -148,7 +157,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text:
         return ToxicityModel()
     known.make_automaton()
     in_clean = {item: n for item, _, n in _counted(rows.where("toxic = 0"), lambda t: {e for _, e in known.iter(folded(t))}, "string").collect()}
-    odds = {e: float(np.log((n + 0.5) / (bad + 1)) - np.log((in_clean.get(e, 0) + 0.5) / (clean + 1))) for e, n in hits.items()}
+    odds = {e: float(np.log((n + 0.5) / (bad + 1)) - np.log((in_clean.get(e, 0) + 0.5) / (clean + 1))) for e, n in hits.items() if evidence(n, in_clean.get(e, 0), share) >= EVIDENCE}
     model = ToxicityModel(_shortest_cover(odds, hits))
     matcher = model.matcher()
 

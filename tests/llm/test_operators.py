@@ -138,13 +138,31 @@ def covered(texts: list[bytes], length: int) -> list[np.ndarray]:
 
 
 def test_repeats_match_brute_force(spark, texts):
-    marked = repeats.with_repeats(documents(spark, [*texts[:80], "ab" * 90]), length=60)
-    found = marked.select("text", repeats.removal_digest("text", "repeats").alias("r")).select("text", "r.*").toPandas()
-    data = [(t or "").encode() for t in found["text"]]
-    for text, marks, n, digest in zip(data, covered(data, 60), found["n_removed"], found["kept_sha256"]):
-        assert n == marks.sum()
-        assert digest == hashlib.sha256(np.frombuffer(text, np.uint8)[~marks].tobytes()).hexdigest()
+    docs = documents(spark, [*texts[:80], "ab" * 90])
+    found = repeats.removals(docs.withColumn("doc_id", F.col("text")), length=60).toPandas()
+    data = [(t or "").encode() for t in found["doc_id"]]
+    want = {t: np.frombuffer(t, np.uint8)[~marks].tobytes() for t, marks in zip(data, covered(data, 60))}
+    for text, n, digest in zip(data, found["n_removed"], found["kept_sha256"]):
+        assert n == len(text) - len(want[text]) and digest == hashlib.sha256(want[text]).hexdigest()
+    marked = repeats.with_repeats(docs, length=60)
+    for cleaned in (repeats.without_repeats(docs, length=60), marked.withColumn("text", repeats.text_without_repeats("text", "repeats")).drop("repeats")):
+        assert cleaned.columns == docs.columns
+        kept = sorted(t for (t,) in cleaned.select("text").collect() if t is not None)
+        assert kept == sorted(want[t.encode()].decode("utf-8", "ignore") for (t,) in docs.select("text").collect() if t is not None)
     assert repeats.with_repeats(documents(spark, texts).limit(0)).count() == 0
+    assert repeats.removals(documents(spark, texts).limit(0)).count() == 0
+
+
+def test_deep_shallow_sorting():
+    """Made-up strings with long common prefixes, in groups of one to many."""
+    pick = random.Random(7)
+    strings = [pick.choice([b"", b"a" * 40, b"ab" * 20]) + bytes(pick.choice(b"ab\0") for _ in range(pick.randint(0, 9))) for _ in range(500)]
+    groups = np.array([min(pick.randrange(60), 20) for _ in strings])
+    order, shared = suffixes.deep_shallow_order(strings, *suffixes.padded_rows(strings, 64), groups)
+    pairs = [(groups[i], strings[i]) for i in order]
+    assert [(g, s.ljust(64, b"\0")) for g, s in pairs] == sorted((g, s.ljust(64, b"\0")) for g, s in zip(groups, strings))
+    for (g, s), (h, t), n in zip(pairs, pairs[1:], shared[1:]):
+        assert n == (suffixes.common_prefix(s, t) if g == h else -1)
 
 
 def test_blind_trie_sorts():
@@ -186,6 +204,21 @@ def test_toxicity_learns_and_folds(spark):
     assert toxicity.fit_toxicity(docs, labels.limit(0)).weights == {}
 
 
+def test_toxicity_learns_short_and_rare_words_and_exceptions(spark):
+    """Made-up insults: a frequent one, a short and a rare one, and a phrase in which the first is harmless."""
+    texts = []
+    for i, t in enumerate(made_up_texts(1200, seed=9)):
+        insult = ("xq" if i % 80 == 0 else "grumfol") if i % 4 == 0 else "garden grumfol" if i % 64 == 1 else "fine"
+        texts.append(f"{t or ''} {insult} {i}")
+    docs = documents(spark, texts)
+    labels = spark.createDataFrame([(i - 1, int(i % 4 == 0)) for i in range(1, 1198)] + [(5, None), (10**6, 1)], "doc_id long, toxic int")
+    model = toxicity.fit_toxicity(docs, labels)
+    assert " xq " in model.weights and "garden grumfoi" in model.exceptions
+    new = spark.createDataFrame([("you grumfol there",), ("so xq again",), ("in the garden grumfol grows",), ("a xqa tree",)], "text string")
+    scores = [r[0] for r in new.select(toxicity.toxicity(new, model)).collect()]
+    assert min(scores[:2]) > 0.7 > 0.3 > max(scores[2:])
+
+
 def test_language_of_held_out_and_mixed_texts(spark):
     """Two made-up languages."""
     pick = random.Random(1)
