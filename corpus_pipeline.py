@@ -28,12 +28,10 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 400 bytes and more that still occur elsewhere."""
-    spans = "_".join(["repeats", *docs.columns])
-    marked = repeats.with_repeats(docs, into=spans)
-    cleaned = marked.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(repeats.text_without_repeats("text", spans)))
+    cleaned = repeats.without_repeats(docs)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cleaned.select(*docs.columns)
+    return cleaned
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Pieces of the remaining documents in sequences of 2,048 tokens."""
-    return packing.pack_documents(docs)
+    return packing.pack_documents(docs, keep_words=False)
 
 
 STAGES = [
