@@ -295,3 +295,16 @@ def test_quality_on_held_out_rows(spark):
     scored = docs.select("doc_id", cotraining.quality(docs, model)).toPandas().set_axis(["i", "score"], axis=1).dropna()
     held_out = scored[scored["i"] >= 200]
     assert (((held_out["i"] + 1) % 3 > 0) == (held_out["score"] >= 0.5)).mean() > 0.95
+
+
+def test_views_teach_each_other_from_unlabelled_documents(spark):
+    """Made-up sources that no labelled document has: only the texts tell which of them is good."""
+    texts = [f"{t or 'x'} {i}" if i % 2 else "SPAM!! " * 30 + str(i) for i, t in enumerate(made_up_texts(700))]
+    docs = documents(spark, texts).withColumn("lang", F.lit("en"))
+    number = F.col("doc_id")
+    docs = docs.withColumn("source", F.when(number < 120, "known").when((number + 1) % 2 == 1, "good").otherwise("spamnet"))
+    labels = spark.createDataFrame([(i - 1, i % 2) for i in range(1, 120)], "doc_id long, quality int")
+    page = lambda model, source: float(cotraining.predict_logistic(cotraining.page_view(source, "en", 700, 0)[None, :], model.views[1])[0])
+    taught, alone = (cotraining.fit_quality(docs, labels, rounds=n, sure=0.9) for n in (3, 0))
+    assert page(taught, "good") - page(taught, "spamnet") > 0.3 > 0.05 > abs(page(alone, "good") - page(alone, "spamnet"))
+    assert cotraining.fit_quality(docs.limit(0), labels).combined.tolist() == [0, 0, 0]
