@@ -13,10 +13,12 @@ earliest poll, the first replay file by name, the newest stored date.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barsmith.operators import landings, merge, metrics, polls, quality, reports, risk
+from barsmith.operators import backtest, forecast, landings, merge, metrics, point_in_time, polls, quality, reports, risk
 from barsmith.operators.metrics import with_ticker_date_position
 from barsmith.plans import ingest
 from barsmith.schema import BARS_SCHEMA, BATCH_COLUMNS, METRIC_COLUMNS
@@ -24,6 +26,8 @@ from barsmith.session import materialize, new_run_folder
 from barsmith.sources import csv_replay, responses as resp
 from barsmith.sources.snapshots import SnapshotTable
 
+log = logging.getLogger("barsmith.jobs")
+
 
 class Tables:
     """The feed's tables in one folder, read with their declared schemas."""
@@ -112,6 +116,22 @@ def ticker_risk_report(spark: SparkSession, folder: str) -> DataFrame:
     return risk.ticker_risk_report(Tables(spark, folder).bars())
 
 
+def inverse_volatility_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    return backtest.inverse_volatility_backtest(Tables(spark, folder).bars())
+
+
+def volatility_forecast(spark: SparkSession, folder: str, until: str | None = None) -> DataFrame:
+    """Train on bars up to ``until``, save the model, and forecast all later rows with the saved one."""
+    bars = Tables(spark, folder).bars()
+    last_day = F.lit(until).cast("date") if until else F.lit(forecast.default_last_day(bars))
+    model = f"{new_run_folder(spark, 'volatility_forecast')}/model"
+    forecast.train(bars.where(F.col("date") <= last_day), model)
+    forecasts = materialize(forecast.forecast(bars, model).where(F.col("date") > last_day), "forecasts")
+    errors = forecast.mean_errors(forecasts).first()
+    log.info("mean absolute error: forecast %s, last volatility %s", errors["forecast"], errors["last_volatility"])
+    return forecasts
+
+
 def rebuild_metrics_table(spark: SparkSession, folder: str) -> DataFrame:
     """Write the metrics as a new snapshot of the metrics table; read it back."""
     table = SnapshotTable(spark, f"{new_run_folder(spark, 'rebuild_metrics_table')}/metrics")
@@ -364,6 +384,11 @@ def bar_version_history(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(table.write(polls.bar_versions(folded)))
 
 
+def metrics_as_first_known(spark: SparkSession, folder: str) -> DataFrame:
+    folded, _, _ = _fold_all(Tables(spark, folder))
+    return point_in_time.metrics_as_first_known(materialize(polls.bar_versions(folded), "versions"))
+
+
 def merge_outcome_counts(spark: SparkSession, folder: str) -> DataFrame:
     folded, verdicts, stored = _fold_all(Tables(spark, folder))
     return polls.step_counts(folded, verdicts, stored)

@@ -10,12 +10,14 @@ keeps each window task small however large the table grows.
 
 from __future__ import annotations
 
-import pandas as pd
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barsmith.functions.returns import simple_return, ticker_window
 from barsmith.schema import KEY, METRIC_COLUMNS
+from barsmith.session import shared_root
 
 SHORT_WINDOW = 7
 LONG_WINDOW = 10
@@ -35,6 +37,13 @@ def daily_returns(bars: DataFrame) -> DataFrame:
     )
 
 
+def returns_and_volatility(bars: DataFrame, rows: int = LONG_WINDOW) -> DataFrame:
+    """Close, return and its sample deviation over ``rows`` rows, for prices that come without the other bar fields."""
+    frame = ticker_window().rowsBetween(-(rows - 1), Window.currentRow)
+    deviation = F.stddev_samp("daily_return").over(frame).alias("return_volatility_10d")
+    return daily_returns(bars).select("ticker", "date", "close", "daily_return", deviation)
+
+
 def _with_price_and_return(bars: DataFrame) -> DataFrame:
     w = ticker_window()
     # The previous close is projected once and reused, so the plan holds one lag.
@@ -80,30 +89,29 @@ def rolling_metrics(bars: DataFrame, short: int = SHORT_WINDOW, long: int = LONG
 def order_metrics(metrics: DataFrame) -> DataFrame:
     """Metrics in report order (ticker ascending by bytes, newest date first).
 
-    ``position`` is the 1-based place in that order.
+    ``position`` is the 1-based place in that order, in which the rows come.
     """
-    numbered = with_ticker_date_position(metrics, "position", start=1)
-    return numbered.select(*METRIC_COLUMNS, "position").orderBy("position")
+    return with_ticker_date_position(metrics, "position", start=1).select(*METRIC_COLUMNS, "position")
 
 
 def with_ticker_date_position(df: DataFrame, name: str, start: int = 0, ticker: str = "ticker", date: str = "date") -> DataFrame:
-    """Number rows consecutively in (ticker ascending, date descending) order.
+    """Sort by (ticker ascending, date descending) and number the rows consecutively.
 
-    The number is the count of rows of all smaller tickers plus the row's
-    place within its own ticker.  The first part comes from one row per
-    ticker, the second from a window over the ticker, so no task ever holds
-    more than one ticker's rows.
+    One distributed sort gives each partition a range of tickers and dates, so
+    a row's number is its place in its partition plus the sizes of the
+    partitions before.  The sorted rows are checkpointed: sorting them again
+    could draw other ranges.  Only one count per partition reaches the driver.
     """
-    counts = df.groupBy(ticker).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(ticker).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(ticker, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy(ticker).orderBy(F.col(date).desc())
-    return (
-        df.withColumn("_local", F.row_number().over(within))
-        .join(offsets, ticker)
-        .withColumn(name, (F.col("_offset") + F.col("_local") - 1 + start).cast("bigint"))
-        .drop("_local", "_offset")
-    )
+    shared_root(df.sparkSession)  # a local session gets its checkpoint folder here
+    ordered = df.orderBy(F.col(ticker).asc(), F.col(date).desc())
+    placed = ordered.select("*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_id")).checkpoint()
+    parts = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("rows"), F.min("_id").alias("first")).orderBy("_part").collect()
+    shifts, before = {}, start
+    for part in parts:
+        shifts[part["_part"]] = before - part["first"]
+        before += part["rows"]
+    by_part = F.lit([shifts.get(i, 0) for i in range(max(shifts, default=0) + 1)]).cast("array<bigint>")
+    return placed.withColumn(name, F.col("_id") + F.get(by_part, F.col("_part"))).drop("_part", "_id")
 
 
 def latest_metrics_per_ticker(metrics: DataFrame) -> DataFrame:
@@ -189,25 +197,35 @@ def approx_return_quantiles(
 EWM_DECAY = 0.94
 
 
-def ewm_return_volatility(bars: DataFrame, decay: float = EWM_DECAY) -> DataFrame:
+def ewm_return_volatility(bars: DataFrame, decay: float = EWM_DECAY, block: int | None = None) -> DataFrame:
     """Exponentially weighted volatility of each ticker's daily returns.
 
     The variance starts at the first return squared and then follows
     ``v = decay * v + (1 - decay) * r^2`` for each later return; a NULL return
-    carries ``v`` forward.  The recursion is sequential within a ticker, so it
-    runs as a grouped pandas function over (date, return) pairs, one ticker per
-    group.  Returns are computed on the JVM first and only three narrow columns
-    cross to Python.
+    carries ``v`` forward.  Written out, ``v`` is a sum of squares weighted by
+    powers of ``decay``, which a running sum gives.  As such powers leave the
+    range of a double in long histories, returns are summed up in blocks of
+    ``block``, and each finished block is passed on as one number.
     """
-    r = daily_returns(bars).select("ticker", "date", "daily_return")
-
-    def recurse(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("date")
-        squares = pdf["daily_return"].astype("float64") ** 2
-        variance = squares.ewm(alpha=1.0 - decay, adjust=False, ignore_na=True).mean()
-        return pdf[["ticker", "date"]].assign(ewm_volatility=variance**0.5)
-
-    return r.groupBy("ticker").applyInPandas(recurse, "ticker string, date date, ewm_volatility double")
+    block = block or max(1, int(100 / -math.log10(decay)))  # weights within a block span 100 decimal places
+    w = ticker_window()
+    so_far = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    r = F.col("daily_return")
+    nth = F.count(r).over(so_far) - 1  # -1 before the first return
+    rows = daily_returns(bars).select("ticker", "date", "daily_return", nth.alias("_nth"))
+    rows = rows.withColumn("_block", F.floor(F.col("_nth") / block)).withColumn("_i", F.pmod("_nth", F.lit(block)))
+
+    def faded(steps: Column) -> Column:
+        return F.pow(F.lit(decay), steps)
+
+    in_block = Window.partitionBy("ticker", "_block").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    weighted = r * r * F.when(F.col("_nth") == 0, 1.0).otherwise(1.0 - decay) * faded(-F.col("_i"))
+    rows = rows.withColumn("_own", F.sum(weighted).over(in_block) * faded(F.col("_i")))
+    finished = F.collect_list(F.when(r.isNotNull() & (F.col("_i") == block - 1), F.col("_own"))).over(so_far)
+    earlier = F.slice(finished, F.lit(1), F.greatest(F.col("_block"), F.lit(0)).cast("int"))
+    carried = F.aggregate(earlier, F.lit(0.0), lambda v, own: v * decay**block + own)
+    variance = F.col("_own") + carried * faded(F.col("_i") + 1)
+    return rows.select("ticker", "date", F.sqrt(variance).alias("ewm_volatility"))
 
 
 # Metrics closer than this, absolutely or relatively, count as equal: summing order may shift last digits.
