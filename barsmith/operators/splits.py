@@ -17,13 +17,13 @@ def split_adjusted_metrics(traded: DataFrame, splits: DataFrame) -> DataFrame:
     A split may fall on a day without a bar.  Closes are stated in shares of
     the ticker's newest bar, so splits after that bar don't count yet.
     """
-    bars = traded.select(*KEY, "close", F.lit(None).cast("double").alias("_ratio"))
-    events = splits.select(*KEY, F.lit(None).cast("double").alias("close"), F.col("ratio").cast("double").alias("_ratio"))
-    newest_first = Window.partitionBy("ticker").orderBy(F.unix_date("date").desc())
-    in_force = F.max("close").over(newest_first).isNotNull()  # a bar of that day or later is stored
-    rows = bars.unionByName(events).withColumn("_ratio", F.when(in_force, F.col("_ratio")))
-    later = F.coalesce(F.product("_ratio").over(newest_first.rangeBetween(Window.unboundedPreceding, -1)), F.lit(1.0))
-    adjusted = rows.withColumn("_adjusted", F.col("close") / later).where(F.col("close").isNotNull())
+    event = F.struct("date", F.col("ratio").cast("double").alias("ratio"))
+    events = splits.groupBy("ticker").agg(F.collect_list(event).alias("_events"))  # a company splits a few times
+    rows = traded.select(*KEY, "close").join(events, "ticker", "left")
+    rows = rows.withColumn("_newest", F.max("date").over(Window.partitionBy("ticker")))
+    later = F.filter("_events", lambda e: (e.date > F.col("date")) & (e.date <= F.col("_newest")))
+    factor = F.coalesce(F.aggregate(later, F.lit(1.0), lambda product, e: product * e.ratio), F.lit(1.0))
+    adjusted = rows.withColumn("_adjusted", F.col("close") / factor)
     metrics = returns_and_volatility(adjusted.select(*KEY, F.col("_adjusted").alias("close"))).withColumnRenamed("close", "adjusted_close")
     return traded.select(*KEY, F.col("close").alias("traded_close")).join(metrics, KEY).select(
         *KEY, "traded_close", "adjusted_close", "daily_return", "return_volatility_10d"

@@ -10,13 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC wall clock, ANSI arithmetic, and AQE so
 # shuffle partition counts, join strategies and skewed partitions are
-# re-planned from runtime statistics.
+# re-planned from runtime statistics.  Unions must not claim to keep their
+# inputs' partitioning: Spark 4.1 then leaves out a shuffle that windows over
+# such a union need, and rows of one key end up in different groups.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 
