@@ -82,6 +82,9 @@ def test_typing_and_quarantine(spark):
     assert typed["2025-01-08"].Close == 0.0
     reasons = {r.date_key: r.reason for r in R.response_quarantine(df).collect()}
     assert reasons == {"2025-02-30": "bad_date", "2025-01-02": "missing_field", "2025-01-03": "bad_number", "2025-01-06": "bad_number", "2025-01-07": "negative"}
+    # Each field is read once, not again for every use of its value.
+    plan = R.response_quarantine(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("try_cast(") == 5
 
 
 def test_poll_verdicts_and_redeliveries(spark):
