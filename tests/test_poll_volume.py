@@ -4,8 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from barsmith.operators import polls as P
-from tests.builders import responses_df, series_body, watchlist_df
+from barsmith.operators.metrics import rolling_metrics
+from barsmith.streaming.ingest import StreamIngest
+from tests.builders import GOLDEN, bars_df, responses_df, series_body, watchlist_df
 
 
 def at(day: int) -> dt.datetime:
@@ -31,3 +35,15 @@ def test_verdicts_from_entries_with_redeliveries(spark):
         1: (4, "accepted", 0), 2: (4, "rejected", 1), 3: (1, "rejected", 0), 4: (1, "rejected", 0), 5: (0, "empty", 0),
     }
     assert judged == {x.batch_ts.day: x.asDict() for x in P.poll_verdicts(P.collapse_redeliveries(entries), polls).collect()}
+
+
+def test_metrics_before_the_first_touched_date_are_copied(spark, tmp_path):
+    ingest = StreamIngest(spark, str(tmp_path / "state"), watchlist_df(spark), seed=bars_df(spark))
+    touched = F.col("ticker").eqNullSafe("AAA") & (F.col("date") >= "2025-01-21")
+    marked = ingest.metrics.read().withColumn("avg_return_7d", F.when(~touched, 7.0))  # made-up values to tell copies by
+    ingest.metrics.write(marked)
+    ingest.bars.write(ingest.bars.read().withColumn("close", F.when(touched, F.col("close") + 1).otherwise(F.col("close"))))
+    ingest.rebuild_metrics(spark.sql("SELECT 'AAA' AS ticker, DATE'2025-01-21' AS date UNION ALL SELECT 'BBB', NULL"))
+    rows = ingest.metrics.read()
+    assert rows.count() == len(GOLDEN) and rows.where(~touched & (F.col("avg_return_7d") == 7.0)).count() == len(GOLDEN) - 2
+    assert sorted(rows.where(touched).collect()) == sorted(rolling_metrics(ingest.bars.read()).where(touched).select(*rows.columns).collect())
