@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from barsmith.operators import polls as P
 from barsmith.operators.metrics import rolling_metrics
+from barsmith.sources.snapshots import SnapshotTable
 from barsmith.streaming.ingest import StreamIngest
 from tests.builders import GOLDEN, bars_df, responses_df, series_body, watchlist_df
 
@@ -47,3 +48,10 @@ def test_metrics_before_the_first_touched_date_are_copied(spark, tmp_path):
     rows = ingest.metrics.read()
     assert rows.count() == len(GOLDEN) and rows.where(~touched & (F.col("avg_return_7d") == 7.0)).count() == len(GOLDEN) - 2
     assert sorted(rows.where(touched).collect()) == sorted(rolling_metrics(ingest.bars.read()).where(touched).select(*rows.columns).collect())
+
+
+def test_snapshots_are_written_with_zstd(spark, tmp_path):
+    table = SnapshotTable(spark, str(tmp_path / "t"))
+    table.write(spark.range(3))
+    files = list((tmp_path / "t").rglob("part-*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files) and table.read().count() == 3
