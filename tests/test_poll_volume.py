@@ -38,6 +38,22 @@ def test_verdicts_from_entries_with_redeliveries(spark):
     assert judged == {x.batch_ts.day: x.asDict() for x in P.poll_verdicts(P.collapse_redeliveries(entries), polls).collect()}
 
 
+def test_repeated_bars_are_not_folded_again(spark):
+    """One bar stays as it is, one is corrected, and one goes back to its first value."""
+    closes = {"2025-02-26": "3333", "2025-02-27": "3344", "2025-02-28": "3433"}
+    rows = [response(n, "AAA", n, *[(d, c[n - 1]) for d, c in closes.items()]) for n in (1, 2, 3, 4)]
+    r, wl, stored = responses_df(spark, rows), watchlist_df(spark), bars_df(spark, GOLDEN[:4])
+    entries = P.typed_poll_entries(r, wl)
+    every = P.accepted_batches(entries, P.judge_entries(entries, P.polls_of_requested(r, wl)))
+    none = every.where(F.lit(False))
+    steps = P.changing_steps(every, apart=none)
+    assert {str(x.date): x["count"] for x in steps.groupBy("date").count().collect()} == {"2025-02-26": 1, "2025-02-27": 2, "2025-02-28": 4}
+    folded, whole = P.fold_polls(stored, steps), P.fold_polls(stored, every)
+    assert sorted(P.final_bars(folded).collect()) == sorted(P.final_bars(whole).collect())
+    assert sorted(P.change_log(folded).collect()) == sorted(P.change_log(whole).collect())
+    assert P.changing_steps(every, apart=every.where("date = '2025-02-26'")).where("date = '2025-02-26'").count() == 4
+
+
 def test_metrics_before_the_first_touched_date_are_copied(spark, tmp_path):
     ingest = StreamIngest(spark, str(tmp_path / "state"), watchlist_df(spark), seed=bars_df(spark))
     touched = F.col("ticker").eqNullSafe("AAA") & (F.col("date") >= "2025-01-21")
