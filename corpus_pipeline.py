@@ -27,8 +27,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without passages of 400 bytes and more that still occur elsewhere."""
-    cleaned = repeats.without_repeats(docs)
+    """All documents, without passages of 400 bytes or of more than 50 words that still occur elsewhere."""
+    cleaned = repeats.without_repeats(docs, words=50)
     if "n_chars" in docs.columns:
         cleaned = cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return cleaned

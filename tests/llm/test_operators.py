@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from barsmith.llm import cotraining, decontamination, languages, packing, repeats, simhash, suffixes, syncmers, token_files, toxicity, warc
 from barsmith.llm.components import connected_components
 from barsmith.session import new_run_folder
@@ -153,6 +154,40 @@ def test_repeats_match_brute_force(spark, texts):
     assert repeats.removals(documents(spark, texts).limit(0)).count() == 0
 
 
+def covered_by_words(texts: list[bytes], length: int, words: int) -> list[np.ndarray]:
+    """Marks of all strings that occur twice and have ``length`` bytes or more than ``words`` words."""
+    places = sorted((t[k : k + 500], i, k) for i, t in enumerate(texts) for k in range(len(t)))
+    shared = [0, *(suffixes.common_prefix(a[0], b[0]) for a, b in zip(places, places[1:])), 0]
+    marks = [np.zeros(len(t), bool) for t in texts]
+    for (string, i, k), *both in zip(places, shared, shared[1:]):
+        n = max(both)
+        if n >= length or len(string[:n].split()) > words:
+            marks[i][k : k + n] = True
+    return marks
+
+
+@pytest.mark.parametrize("length, words, block", [(400, 50, 1 << 21), (400, 12, 300), (90, 12, 1 << 21)])
+def test_repeats_of_many_words_match_brute_force(spark, texts, monkeypatch, length, words, block):
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", block)
+    some = [t for t in texts[:90] if t is None or len(t) < 5000]
+    some += ["a b\t" * 40, f"x {some[-1][:130]}", f"{some[-1][:130]}y", some[-2][60:200]]
+    data = [t.encode() for t in some if t is not None]
+    want = [np.frombuffer(t, np.uint8)[~marks].tobytes().decode("utf-8", "ignore") for t, marks in zip(data, covered_by_words(data, length, words))]
+    kept = repeats.without_repeats(documents(spark, some), length=length, words=words).select("text").collect()
+    assert sorted(t for (t,) in kept if t is not None) == sorted(want)
+
+
+def test_pipeline_cuts_short_passages_of_over_50_words(spark):
+    """Made-up texts that share 60 or 40 short words, below 400 bytes."""
+    pick = random.Random(11)
+    own = [" ".join(f"{pick.randrange(10**6)}" for _ in range(80)) for _ in range(4)]
+    long, short = (" ".join(f"{pick.randrange(100, 1000)}" for _ in range(n)) for n in (60, 40))
+    texts = [f"{own[0]}\n{long}\n{own[1]}", f"{own[2]}\n{long}\n{own[3]}", f"{own[0][:200]}\n{short}", f"{own[2][:200]}\n{short}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = dict(corpus_pipeline.cut_repeated_passages(spark, docs, "").collect())
+    assert kept == {0: f"{own[0]}{own[1]}", 1: f"{own[2]}{own[3]}", 2: texts[2], 3: texts[3]}
+
+
 def test_deep_shallow_sorting():
     """Made-up strings with long common prefixes, in groups of one to many."""
     pick = random.Random(7)
